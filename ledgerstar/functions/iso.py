@@ -1,8 +1,11 @@
-"""Strict text parsers for delivered fields, as Spark column expressions.
+"""Strict text parsers for delivered fields, as staged DataFrame projections.
 
-They accept exactly what the loader's contract accepts and return null (or a reason) for
-anything else; nothing is trimmed or guessed.  All work stays inside whole-stage code
-generation: regular expressions, string slicing and ``try_`` casts, no Python UDFs.
+They accept exactly what the loader's contract accepts and yield null for anything else;
+nothing is trimmed or guessed.  All work stays inside whole-stage code generation: regular
+expressions, string slicing and ``try_`` casts, no Python UDFs.  Each parser adds its
+intermediate results as columns in successive projections, so a sub-result used several
+times (the date inside a timestamp, say) is computed once per row instead of being inlined
+into every expression that needs it.
 
 * Dates: ISO 8601 calendar dates ``YYYY-MM-DD`` or ``YYYYMMDD``, or week dates
   ``YYYY-Www[-D]`` / ``YYYYWww[D]``, with nothing around them.
@@ -16,7 +19,9 @@ generation: regular expressions, string slicing and ``try_`` casts, no Python UD
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import uuid
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # White space that the integer syntax allows around a number (the Unicode white space
@@ -26,10 +31,8 @@ _WS = (
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 )
 
-_CAL_EXTENDED = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_CAL_BASIC = r"^[0-9]{8}$"
-_WEEK_EXTENDED = r"^[0-9]{4}-W[0-9]{2}(-[0-9])?$"
-_WEEK_BASIC = r"^[0-9]{4}W[0-9]{2}[0-9]?$"
+_CAL = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{8})$"
+_WEEK = r"^([0-9]{4}-W[0-9]{2}(-[0-9])?|[0-9]{4}W[0-9]{2}[0-9]?)$"
 
 # Date part of a timestamp (longest forms first), then everything after it.
 _TS_DATE = (
@@ -47,8 +50,8 @@ _TS_REST = (
 _INT_SHAPE = rf"^{_WS}*[+-]?[0-9]+(_[0-9]+)*{_WS}*$"
 
 
-def _int_group(text: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(text, pattern, idx).try_cast("int")
+def _tmp() -> str:
+    return f"_iso_{uuid.uuid4().hex[:8]}"
 
 
 def _calendar_date(y: Column, m: Column, d: Column) -> Column:
@@ -56,84 +59,98 @@ def _calendar_date(y: Column, m: Column, d: Column) -> Column:
     return F.when(y >= 1, text.try_cast("date"))
 
 
-def _week_date(y: Column, w: Column, d: Column) -> Column:
-    """Gregorian date of ISO year ``y``, week ``w``, weekday ``d`` (1 = Monday)."""
-    jan4 = _calendar_date(y, F.lit(1), F.lit(4))
-    week1_monday = F.date_sub(jan4, F.weekday(jan4))
-    weeks_in_year = F.weekofyear(_calendar_date(y, F.lit(12), F.lit(28)))
-    valid = (d >= 1) & (d <= 7) & (w >= 1) & (w <= weeks_in_year)
-    return F.when(valid, F.date_add(week1_monday, (w - 1) * 7 + (d - 1)))
+def with_iso_date(df: DataFrame, src: str, out: str) -> DataFrame:
+    """Add ``out``: the ISO 8601 date in text column ``src``, or null."""
+    t = _tmp()
+    digits, kind, y, a, b = (f"{t}_{n}" for n in ("digits", "kind", "y", "a", "b"))
+    df = df.withColumns(
+        {
+            kind: F.when(F.col(src).rlike(_CAL), F.lit("c")).when(F.col(src).rlike(_WEEK), F.lit("w")),
+            digits: F.regexp_replace(F.col(src), "[-W]", ""),
+        }
+    )
+    df = df.withColumns(
+        {
+            y: F.substring(F.col(digits), 1, 4).try_cast("int"),
+            a: F.substring(F.col(digits), 5, 2).try_cast("int"),
+            b: F.when(
+                F.col(kind) == "c", F.substring(F.col(digits), 7, 2).try_cast("int")
+            ).otherwise(F.coalesce(F.nullif(F.substring(F.col(digits), 7, 1), F.lit("")).try_cast("int"), F.lit(1))),
+        }
+    )
+    jan4, weeks = f"{t}_jan4", f"{t}_weeks"
+    df = df.withColumns(
+        {
+            jan4: F.when(F.col(kind) == "w", _calendar_date(F.col(y), F.lit(1), F.lit(4))),
+            weeks: F.when(F.col(kind) == "w", F.weekofyear(_calendar_date(F.col(y), F.lit(12), F.lit(28)))),
+        }
+    )
+    week_ok = (F.col(b) >= 1) & (F.col(b) <= 7) & (F.col(a) >= 1) & (F.col(a) <= F.col(weeks))
+    week_day = F.date_add(F.date_sub(F.col(jan4), F.weekday(F.col(jan4))), (F.col(a) - 1) * 7 + (F.col(b) - 1))
+    df = df.withColumn(
+        out,
+        F.when(F.col(kind) == "c", _calendar_date(F.col(y), F.col(a), F.col(b))).when(
+            (F.col(kind) == "w") & week_ok, week_day
+        ),
+    )
+    return df.drop(digits, kind, y, a, b, jan4, weeks)
+
+
+def with_iso_timestamp(df: DataFrame, src: str, out: str, zoned: str) -> DataFrame:
+    """Add ``out`` (timestamp_ntz or null when ``src`` does not parse) and ``zoned``
+    (true when a valid zone is present; null when the text does not parse)."""
+    t = _tmp()
+    date_text, rest, day = f"{t}_dt", f"{t}_rest", f"{t}_day"
+    df = df.withColumns(
+        {
+            date_text: F.when(F.col(src).rlike(_TS_SPLIT), F.regexp_extract(F.col(src), _TS_SPLIT, 1)),
+            rest: F.regexp_extract(F.col(src), _TS_SPLIT, 2),
+        }
+    )
+    df = with_iso_date(df, date_text, day)
+    g = {n: f"{t}_g{n}" for n in (1, 3, 4, 5, 6, 8, 10, 11)}
+    rest_ok = f"{t}_rok"
+    df = df.withColumns(
+        {
+            rest_ok: (F.col(rest) == "") | F.col(rest).rlike(_TS_REST),
+            **{g[n]: F.regexp_extract(F.col(rest), _TS_REST, n) for n in g},
+        }
+    )
 
+    def num(n: int) -> Column:
+        return F.coalesce(F.nullif(F.col(g[n]), F.lit("")).try_cast("int"), F.lit(0))
 
-def iso_date(text: Column) -> Column:
-    """Parse an ISO 8601 date; null when the text is not exactly one valid date."""
-    calendar = F.regexp_replace(text, "-", "")
-    week = F.regexp_replace(text, "[-W]", "")
-    is_calendar = text.rlike(_CAL_EXTENDED) | text.rlike(_CAL_BASIC)
-    is_week = text.rlike(_WEEK_EXTENDED) | text.rlike(_WEEK_BASIC)
-    return (
+    hour, minute, second = num(1), num(3), num(4)
+    fraction = F.rpad(F.substring(F.col(g[5]), 1, 6), 6, "0")
+    seconds = F.format_string("%02d.%s", second, fraction).try_cast("decimal(8,6)")
+    zone_seconds = num(8) * 3600 + num(10) * 60 + num(11)
+    zone_ok = (F.col(g[6]) == "") | (F.col(g[6]) == "Z") | (zone_seconds < 86400)
+    time_ok = (hour <= 23) & (minute <= 59) & (second <= 59)
+    value = f"{t}_value"
+    df = df.withColumn(
+        value,
         F.when(
-            is_calendar,
-            _calendar_date(
-                F.substring(calendar, 1, 4).try_cast("int"),
-                F.substring(calendar, 5, 2).try_cast("int"),
-                F.substring(calendar, 7, 2).try_cast("int"),
-            ),
-        )
-        .when(
-            is_week,
-            _week_date(
-                F.substring(week, 1, 4).try_cast("int"),
-                F.substring(week, 5, 2).try_cast("int"),
-                F.coalesce(F.nullif(F.substring(week, 7, 1), F.lit("")).try_cast("int"), F.lit(1)),
-            ),
-        )
+            F.col(day).isNotNull() & F.col(rest_ok) & zone_ok & time_ok,
+            F.try_make_timestamp_ntz(F.year(F.col(day)), F.month(F.col(day)), F.dayofmonth(F.col(day)), hour, minute, seconds),
+        ),
     )
+    df = df.withColumns(
+        {out: F.col(value), zoned: F.when(F.col(value).isNotNull(), F.col(g[6]) != "")}
+    )
+    return df.drop(date_text, rest, day, rest_ok, value, *g.values())
 
 
-def iso_timestamp(text: Column) -> Column:
-    """Parse an ISO 8601 timestamp.
-
-    Returns ``struct<value: timestamp_ntz, zoned: boolean>``; the struct is null when the
-    text does not parse, ``zoned`` is true when a valid zone is present.
-    """
-    date_part = F.regexp_extract(text, _TS_SPLIT, 1)
-    rest = F.regexp_extract(text, _TS_SPLIT, 2)
-    day = F.when(text.rlike(_TS_SPLIT), iso_date(date_part))
-    rest_ok = (rest == "") | rest.rlike(_TS_REST)
-
-    hour = F.coalesce(_int_group(rest, _TS_REST, 1), F.lit(0))
-    minute = F.coalesce(_int_group(rest, _TS_REST, 3), F.lit(0))
-    second = F.coalesce(_int_group(rest, _TS_REST, 4), F.lit(0))
-    fraction = F.rpad(F.substring(F.regexp_extract(rest, _TS_REST, 5), 1, 6), 6, "0")
-    seconds = F.format_string("%02d.%s", second, fraction).try_cast("decimal(8,6)")
-    zone = F.regexp_extract(rest, _TS_REST, 6)
-    zone_seconds = (
-        F.coalesce(_int_group(rest, _TS_REST, 8), F.lit(0)) * 3600
-        + F.coalesce(_int_group(rest, _TS_REST, 10), F.lit(0)) * 60
-        + F.coalesce(_int_group(rest, _TS_REST, 11), F.lit(0))
-    )
-    zone_ok = (zone == "") | (zone == "Z") | (zone_seconds < 86400)
-    time_ok = (hour <= 23) & (minute <= 59) & (second <= 59)
-    value = F.try_make_timestamp_ntz(
-        F.year(day), F.month(day), F.dayofmonth(day), hour, minute, seconds
+def with_python_int(df: DataFrame, src: str, out: str, ok: str) -> DataFrame:
+    """Add ``ok`` (the text is a decimal integer) and ``out`` (its value as bigint, or null
+    when it is not an integer or its magnitude needs more than 18 digits, which every range
+    check of the library rejects)."""
+    t = _tmp()
+    core, digits = f"{t}_core", f"{t}_digits"
+    df = df.withColumns(
+        {ok: F.coalesce(F.col(src).rlike(_INT_SHAPE), F.lit(False)), core: F.regexp_replace(F.col(src), rf"{_WS}|_", "")}
     )
-    ok = day.isNotNull() & rest_ok & zone_ok & time_ok & value.isNotNull()
-    return F.when(ok, F.struct(value.alias("value"), (zone != "").alias("zoned")))
-
-
-def python_int(text: Column) -> Column:
-    """Parse a decimal integer.
-
-    Returns ``struct<value: bigint, huge: boolean>``: null when the text is not an integer;
-    ``huge`` is true (and ``value`` null) when its magnitude does not fit in 18 digits, which
-    every range check in the library rejects.
-    """
-    shaped = text.rlike(_INT_SHAPE)
-    core = F.regexp_replace(text, rf"{_WS}|_", "")
-    negative = F.startswith(core, F.lit("-"))
-    digits = F.regexp_replace(F.regexp_replace(core, r"^[+-]", ""), r"^0+(?=[0-9])", "")
-    huge = F.length(digits) > 18
-    magnitude = F.when(~huge, digits.try_cast("bigint"))
-    value = F.when(negative, -magnitude).otherwise(magnitude)
-    return F.when(shaped, F.struct(value.alias("value"), huge.alias("huge")))
+    df = df.withColumn(digits, F.regexp_replace(F.regexp_replace(F.col(core), r"^[+-]", ""), r"^0+(?=[0-9])", ""))
+    magnitude = F.when(F.length(F.col(digits)) <= 18, F.col(digits).try_cast("bigint"))
+    value = F.when(F.startswith(F.col(core), F.lit("-")), -magnitude).otherwise(magnitude)
+    df = df.withColumn(out, F.when(F.col(ok), value))
+    return df.drop(core, digits)

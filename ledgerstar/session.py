@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job of the library relies on: UTC wall-clock semantics for zone-less
 # timestamps, ANSI arithmetic (overflow raises instead of wrapping) and adaptive execution,
@@ -67,3 +67,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique location under the checkpoint root for one job's output."""
     return f"{checkpoint_root(spark)}/ledgerstar/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared scratch location and read it back.
+
+    Used where a relation is read by several later steps (validated lines, candidate
+    states): it is computed once, its lineage is cut, and a lost executor re-reads the
+    table instead of recomputing the whole chain.
+    """
+    path = scratch_path(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
