@@ -39,25 +39,26 @@ def _day_number(col: Column) -> Column:
     return F.datediff(col, F.lit(dt.date(1970, 1, 1)))
 
 
-def scd2_customer_dimension(history: DataFrame) -> DataFrame:
+def scd2_customer_dimension(history: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """Half-open validity intervals and surrogate keys for every customer-history row.
 
     Consecutive versions with the same region are kept apart; the region plays no part in
-    the key.  Columns: customer_key, customer_id, region, valid_from, valid_to.
+    the key.  Columns: [keys...,] customer_key, customer_id, region, valid_from, valid_to.
+    Extra ``keys`` (a delivery id, say) derive separate histories side by side.
     """
-    h = history.select("customer_id", "region", "valid_from").withColumn(
+    part = list(keys) + ["customer_id"]
+    h = history.select(*part, "region", "valid_from").withColumn(
         "_bucket", F.floor(_day_number(F.col("valid_from")) / LEAD_BUCKET_DAYS)
     )
-    within = Window.partitionBy("customer_id", "_bucket").orderBy("valid_from")
+    within = Window.partitionBy(*part, "_bucket").orderBy("valid_from")
     h = h.withColumn("_next_in_bucket", F.lead("valid_from").over(within))
-    starts = h.groupBy("customer_id", "_bucket").agg(F.min("valid_from").alias("_bucket_start"))
-    across = Window.partitionBy("customer_id").orderBy("_bucket")
-    starts = starts.select(
-        "customer_id", "_bucket", F.lead("_bucket_start").over(across).alias("_next_bucket_start")
-    )
-    joined = h.join(starts, ["customer_id", "_bucket"])
+    starts = h.groupBy(*part, "_bucket").agg(F.min("valid_from").alias("_bucket_start"))
+    across = Window.partitionBy(*part).orderBy("_bucket")
+    starts = starts.select(*part, "_bucket", F.lead("_bucket_start").over(across).alias("_next_bucket_start"))
+    joined = h.join(starts, part + ["_bucket"])
     valid_to = F.coalesce(F.col("_next_in_bucket"), F.col("_next_bucket_start"), F.lit(OPEN_END))
     return joined.select(
+        *keys,
         customer_key(F.col("customer_id"), F.col("valid_from")).alias("customer_key"),
         "customer_id",
         "region",
