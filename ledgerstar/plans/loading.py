@@ -28,7 +28,7 @@ from ledgerstar.plans.candidates import (
     duplicate_history_deliveries,
     stored_conflict_deliveries,
 )
-from ledgerstar.session import scratch_path
+from ledgerstar.session import materialize, scratch_path
 from ledgerstar.sources.tables import read_feeds, read_state
 from ledgerstar.sources.warehouse import Warehouse
 
@@ -60,10 +60,11 @@ def open_warehouse(spark: SparkSession, folder: str, root: str | None = None) ->
 
 def _base(wh: Warehouse) -> Base:
     state = wh.state()
+    dim = materialize(wh.spark, dimensions.scd2_customer_dimension(state.customer_history), "customer-versions")
     return Base(
         staging=wh.snapshot("staging"),
         history=state.customer_history,
-        dim_customer=dimensions.scd2_customer_dimension(state.customer_history),
+        dim_customer=dim,
         facts=wh.snapshot("facts"),
         dim_product=state.dim_product,
         dim_store=state.dim_store,
@@ -156,7 +157,9 @@ def load_deliveries(
             out("rejected", "duplicate_history")
             continue
         base = _base(wh)
-        ev = candidates.evaluate(base, lines, changes)
+        ev = candidates.Candidates(
+            materialize(spark, candidates.evaluate(base, lines, changes).rows, f"candidate-{did}")
+        )
         delta = ev.deltas.first()
         candidate = dict(measures)
         if delta is not None:
@@ -169,7 +172,7 @@ def load_deliveries(
         wh.write_batch(h, lines, changes)
         if stop and stop.delivery_id == did and stop.step == "staged":
             raise Stopped(did)
-        new_versions = ev.rows.select(*schemas.STAGING_SALES.fieldNames(), "batch_hash")
+        new_versions = ev.versions()
         staging = base.staging.join(new_versions.select("order_id"), "order_id", "left_anti").unionByName(new_versions)
         wh.write_snapshot("staging", seq, staging)
         wh.write_snapshot("facts", seq, candidates.merged_facts(base, ev.new_facts, did))
