@@ -37,6 +37,7 @@ def build_session(
     settings = dict(SESSION_DEFAULTS)
     settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     settings["spark.ui.enabled"] = "false"
+    settings["spark.ui.showConsoleProgress"] = "false"
     settings.update(extra or {})
     for key, value in settings.items():
         builder = builder.config(key, value)
