@@ -58,9 +58,16 @@ def open_warehouse(spark: SparkSession, folder: str, root: str | None = None) ->
     return wh
 
 
-def _base(wh: Warehouse) -> Base:
+def _customer_versions(wh: Warehouse) -> DataFrame:
+    """Customer versions of the current state, written once; re-derived only after a commit
+    that changed customer history."""
+    return materialize(wh.spark, dimensions.scd2_customer_dimension(wh.state().customer_history), "customer-versions")
+
+
+def _base(wh: Warehouse, dim: DataFrame | None = None) -> Base:
     state = wh.state()
-    dim = materialize(wh.spark, dimensions.scd2_customer_dimension(state.customer_history), "customer-versions")
+    if dim is None:
+        dim = _customer_versions(wh)
     return Base(
         staging=wh.snapshot("staging"),
         history=state.customer_history,
@@ -125,7 +132,8 @@ def load_deliveries(
     committed = {r["batch_hash"]: int(r["commit_seq"]) for r in wh.ledger().filter("commit_seq > 0").collect()}
     run_loaded: list[int] = [r["delivery_id"] for r in plan if r["batch_hash"] in committed]
 
-    base_row = candidates.base_measures(_base(wh)).first().asDict()
+    dim = _customer_versions(wh)
+    base_row = candidates.base_measures(_base(wh, dim)).first().asDict()
     measures = {k: int(base_row[k]) for k in _MEASURES}
     outcomes = []
     for d in plan:
@@ -156,7 +164,7 @@ def load_deliveries(
         ):
             out("rejected", "duplicate_history")
             continue
-        base = _base(wh)
+        base = _base(wh, dim)
         ev = candidates.Candidates(
             materialize(spark, candidates.evaluate(base, lines, changes).rows, f"candidate-{did}")
         )
@@ -181,6 +189,8 @@ def load_deliveries(
         wh.publish(seq, h, d["sales_file"], int(d["lines"]))
         committed[h] = seq
         run_loaded.append(did)
+        if d["changes_file"] is not None:
+            dim = _customer_versions(wh)
         measures = candidate
         out("loaded", None, int(d["lines"]))
     result = spark.createDataFrame(outcomes, schemas.LOAD_OUTCOME)
