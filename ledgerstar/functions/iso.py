@@ -1,6 +1,6 @@
 """Strict text parsers for delivered fields, as staged DataFrame projections.
 
-They accept exactly what the loader's contract accepts and yield null for anything else;
+They accept exactly what the loader's rules accept and yield null for anything else;
 nothing is trimmed or guessed.  All work stays inside whole-stage code generation: regular
 expressions, string slicing and ``try_`` casts, no Python UDFs.  Each parser adds its
 intermediate results as columns in successive projections, so a sub-result used several
