@@ -17,17 +17,19 @@ from ledgerstar.functions.keys import as_bigint, exact_sum, revenue_cents
 _STAGING = schemas.STAGING_SALES.fieldNames()
 
 
-def latest_versions(raw: DataFrame, *, keep_batch_hash: bool = False) -> DataFrame:
+def latest_versions(raw: DataFrame, *, keep_batch_hash: bool = False, columns: list[str] | None = None) -> DataFrame:
     """Current version of every order in ``raw`` (raw sales rows with ``batch_hash``).
 
     Written as one aggregate, ``max(struct(updated_at, batch_hash, payload...))`` per
     order: partial aggregation collapses repeated copies and stale versions on the map side,
     so the shuffle carries at most one row per order and partition, and no window sort is
-    needed.  Identical copies compare equal, so repeats count once.
+    needed.  Identical copies compare equal, so repeats count once.  ``columns`` limits the
+    carried payload, so a report that needs few columns reads only those from the scan.
     """
-    ordered = ["updated_at", "batch_hash"] + [c for c in _STAGING if c not in ("order_id", "updated_at")]
+    carried = [c for c in _STAGING if c not in ("order_id", "updated_at") and (columns is None or c in columns)]
+    ordered = ["updated_at", "batch_hash"] + carried
     best = raw.groupBy("order_id").agg(F.max(F.struct(*ordered)).alias("v"))
-    cols = [F.col("order_id")] + [F.col(f"v.{c}").alias(c) for c in _STAGING[1:]]
+    cols = [F.col("order_id")] + [F.col(f"v.{c}").alias(c) for c in _STAGING[1:] if c == "updated_at" or c in carried]
     if keep_batch_hash:
         cols.append(F.col("v.batch_hash").alias("batch_hash"))
     return best.select(*cols)

@@ -11,7 +11,9 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from ledgerstar.functions.keys import revenue_cents
 from ledgerstar.operators import dimensions, facts, versions
 from ledgerstar.sources.tables import WarehouseState
 
@@ -39,7 +41,21 @@ class Model:
 
     @cached_property
     def fact_regions(self) -> DataFrame:
-        return facts.fact_customer_join(self.facts, self.dim_customer)
+        """Facts with their historical region (order_id, customer_key, customer_id, region,
+        order_date, revenue_cents).  Built from versions carrying only the columns these
+        reports use, so the raw scan skips product and store ids."""
+        lean = versions.latest_versions(
+            self.raw_sales, columns=["order_date", "customer_id", "quantity", "unit_price_cents"]
+        )
+        resolved = dimensions.point_in_time(lean, self.dim_customer)
+        return resolved.select(
+            "order_id",
+            "customer_key",
+            "customer_id",
+            "region",
+            "order_date",
+            revenue_cents(F.col("quantity"), F.col("unit_price_cents")).alias("revenue_cents"),
+        )
 
 
 def build_model(state: WarehouseState) -> Model:
