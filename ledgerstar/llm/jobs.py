@@ -8,10 +8,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerstar.llm.decontamination import find_benchmark_passages
 from ledgerstar.llm.license_scan import scan_licenses
 from ledgerstar.llm.mixing import mix_sources
+from ledgerstar.llm.toxicity import held_out, score_toxicity, train
 from ledgerstar.llm.url_filter import filter_urls
 
+#: Documents that score at least this count as toxic.
+TOXIC_SCORE = 0.7
+
 #: Addresses that are settled without the model.
 URL_RULES = (
     ("net/", "block"),
@@ -53,3 +58,26 @@ def url_filter(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """All documents, repeated so that small sources weigh more than their size, in random order."""
     return mix_sources(spark, read(spark, folder, "documents"))
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document lies in passages of ten words taken from benchmark items."""
+    found = find_benchmark_passages(spark, read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+    n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["first"])
+    return found.select(
+        "doc_id",
+        "n_words",
+        n_hit.alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
+        (F.size("spans") > 0).alias("contaminated"),
+    )
+
+
+def toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document; a third of the documents is kept from training."""
+    docs = read(spark, folder, "documents")
+    machine = train(docs, read(spark, folder, "labels").where(~held_out()))
+    return score_toxicity(docs, machine).select(
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
+    )
