@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from ledgerstar.llm.decontamination import find_benchmark_passages
 from ledgerstar.llm.license_scan import scan_licenses
+from ledgerstar.llm.line_dedup import remove_shared_lines
 from ledgerstar.llm.mixing import mix_sources
+from ledgerstar.llm.near_dedup import near_duplicate_groups
 from ledgerstar.llm.toxicity import held_out, score_toxicity, train
 from ledgerstar.llm.url_filter import filter_urls
 
@@ -81,3 +83,13 @@ def toxicity(spark: SparkSession, folder: str) -> DataFrame:
     return score_toxicity(docs, machine).select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
     )
+
+
+def shared_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the boilerplate lines that many sources share."""
+    return remove_shared_lines(spark, read(spark, folder, "documents"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies each document belongs to, and whether it stays."""
+    return near_duplicate_groups(spark, read(spark, folder, "documents"))
