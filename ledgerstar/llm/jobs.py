@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerstar.llm.decontamination import find_benchmark_passages
+from ledgerstar.llm.embedding_dedup import near_vector_groups
 from ledgerstar.llm.license_scan import scan_licenses
 from ledgerstar.llm.line_dedup import remove_shared_lines
 from ledgerstar.llm.mixing import mix_sources
@@ -93,3 +94,8 @@ def shared_lines(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies each document belongs to, and whether it stays."""
     return near_duplicate_groups(spark, read(spark, folder, "documents"))
+
+
+def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and groups of near-equal embeddings."""
+    return near_vector_groups(spark, read(spark, folder, "embeddings"))
