@@ -14,6 +14,7 @@ from ledgerstar.llm.license_scan import scan_licenses
 from ledgerstar.llm.line_dedup import remove_shared_lines
 from ledgerstar.llm.mixing import mix_sources
 from ledgerstar.llm.near_dedup import near_duplicate_groups
+from ledgerstar.llm.substring_dedup import remove_repeated_text
 from ledgerstar.llm.toxicity import held_out, score_toxicity, train
 from ledgerstar.llm.url_filter import filter_urls
 
@@ -99,3 +100,14 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Links and groups of near-equal embeddings."""
     return near_vector_groups(spark, read(spark, folder, "embeddings"))
+
+
+def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without strings of 200 bytes that occur twice."""
+    return remove_repeated_text(spark, read(spark, folder, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["first"]).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )

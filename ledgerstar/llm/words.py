@@ -40,6 +40,7 @@ def _byte_codes() -> np.ndarray:
 
 
 _CODES = _byte_codes()
+_ALL_BYTES = mix(np.arange(1, 257, dtype=np.uint64)) | np.uint64(1)
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -51,6 +52,18 @@ def _powers(base: int, n: int) -> np.ndarray:
     return have
 
 
+def byte_sums(data: np.ndarray) -> np.ndarray:
+    """Running sums from which :func:`sum_hash` takes the hash of any stretch of bytes."""
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(_ALL_BYTES[data] * _powers(_BASE, len(data))[: len(data)], out=sums[1:])
+    return sums
+
+
+def sum_hash(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Equal for equal bytes, wherever they stand."""
+    return (sums[ends] - sums[starts]) * _powers(_INVERSE, len(sums))[starts]
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes of a string array end to end, and where each text starts; null is empty."""
     if texts.null_count:
