@@ -17,6 +17,7 @@ from ledgerstar.llm.near_dedup import near_duplicate_groups
 from ledgerstar.llm.substring_dedup import remove_repeated_text
 from ledgerstar.llm.toxicity import held_out, score_toxicity, train
 from ledgerstar.llm.url_filter import filter_urls
+from ledgerstar.llm.warc import archive_folder, read_archives, write_archives
 
 #: Documents that score at least this count as toxic.
 TOXIC_SCORE = 0.7
@@ -111,3 +112,11 @@ def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def web_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive every page, then list all records as they are read back."""
+    archives = write_archives(spark, read(spark, folder, "pages"), archive_folder(spark))
+    return read_archives(archives, with_payload=False).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )

@@ -9,7 +9,6 @@ suffix array of each shard, with its common prefixes, then shows which strings r
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerstar.llm.words import mix, steps, word_hashes
+from ledgerstar.llm import words
 
 #: Terms share this many slots by their hash.
 SLOT_BITS = 20
@@ -48,11 +48,11 @@ def term_slots(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
     A text's terms are its words and their stems, so inflected forms share what is learnt.
     """
-    words, starts = word_hashes(texts)
-    stems, _ = word_hashes(texts, STEM_BYTES)
+    whole, starts = words.word_hashes(texts)
+    stems, _ = words.word_hashes(texts, STEM_BYTES)
     doc = np.repeat(np.arange(len(texts)), np.diff(starts)) << SLOT_BITS
     slot = lambda hashes: (hashes >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
-    both = np.unique(np.concatenate([doc | slot(words), doc | slot(mix(stems))]))
+    both = np.unique(np.concatenate([doc | slot(whole), doc | slot(words.mix(stems))]))
     return both & ((1 << SLOT_BITS) - 1), np.searchsorted(both >> SLOT_BITS, np.arange(len(texts) + 1))
 
 
@@ -65,7 +65,7 @@ def interactions(weights: np.ndarray, factors: np.ndarray, doc: np.ndarray, term
 
 
 def fit(
-    doc: np.ndarray, slot: np.ndarray, label: np.ndarray, n_factors: int = 4, epochs: int = 20, batch: int = 500, rate: float = 0.02, decay: float = 2e-3, least_z: float = 4.5, seed: int = 3
+    doc: np.ndarray, slot: np.ndarray, label: np.ndarray, n_factors: int = 4, steps: int = 800, batch: int = 500, rate: float = 0.02, decay: float = 2e-3, least_z: float = 4.5, seed: int = 3
 ) -> Machine:
     """Fit by Adam on the logistic loss; ``doc`` is sorted.
 
@@ -89,7 +89,7 @@ def fit(
     values[1:, :-1] = rng.normal(0, 0.02, (n_factors, len(often)))
     values[0, -1] = np.log(share / (1 - share))
     mean, spread, step = np.zeros_like(values), np.zeros_like(values), 0
-    for _ in range(epochs if len(label) else 0):
+    while step < steps and len(label):
         order = rng.permutation(len(label))
         for own in np.array_split(order, -(-len(order) // batch)):
             sizes = starts[own + 1] - starts[own]
@@ -123,7 +123,7 @@ def train(docs: DataFrame, labels: DataFrame, max_labelled: int = 12_000, id_col
     )
 
     def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in steps(batches, "text"):
+        for b in words.steps(batches, "text"):
             slots, starts = term_slots(b.column("text"))
             lists = pa.LargeListArray.from_arrays(pa.array(starts), pa.array(slots.astype(np.int32))).cast(pa.list_(pa.int32()))
             yield pa.record_batch([b.column("id"), b.column("label"), lists], ["id", "label", "slots"])
@@ -151,7 +151,7 @@ def score_toxicity(docs: DataFrame, machine: Machine, id_col: str = "doc_id", te
     shared = docs.sparkSession.sparkContext.broadcast(machine)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in steps(batches, "text"):
+        for b in words.steps(batches, "text"):
             yield pa.record_batch([b.column("id"), pa.array(shared.value.scores(b.column("text")))], ["id", "score"])
 
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
