@@ -80,7 +80,8 @@ def remove_shared_lines(
     )
     kept = [c for c in docs.columns if c not in ("n_lines", "n_removed")]
     rows = docs.select(F.struct(*kept).alias("_row"), F.col(id_col).alias("_id"), F.split(text_col, "\n").alias("_lines"))
-    joined = rows.join(materialize(spark, removed, "removed-lines"), "_id", "left")
+    # Removed lines grow with the corpus, so they are never sent to every executor.
+    joined = rows.join(removed.hint("merge"), "_id", "left")
     text = F.when(F.col("_places").isNull(), F.col(f"_row.`{text_col}`")).otherwise(_without("_lines", "_places"))
     return joined.select(
         *(text.alias(c) if c == text_col else F.col(f"_row.`{c}`") for c in kept),
