@@ -31,23 +31,23 @@ _WS = (
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 )
 
-_CAL = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{8})$"
-_WEEK = r"^([0-9]{4}-W[0-9]{2}(-[0-9])?|[0-9]{4}W[0-9]{2}[0-9]?)$"
+_CAL = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{8})\z"
+_WEEK = r"^([0-9]{4}-W[0-9]{2}(-[0-9])?|[0-9]{4}W[0-9]{2}[0-9]?)\z"
 
 # Date part of a timestamp (longest forms first), then everything after it.
 _TS_DATE = (
-    r"[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{4}-W[0-9]{2}-[0-9]|[0-9]{4}-W[0-9]{2}"
+    r"[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{4}-W[0-9]{2}-[0-9](?![0-9])|[0-9]{4}-W[0-9]{2}"
     r"|[0-9]{8}|[0-9]{4}W[0-9]{3}|[0-9]{4}W[0-9]{2}"
 )
-_TS_SPLIT = rf"(?s)^({_TS_DATE})(.*)$"
+_TS_SPLIT = rf"(?s)^({_TS_DATE})(.*)\z"
 # Separator, time and optional zone.  Groups: 1 hour, 2 colon-or-empty, 3 minute, 4 second,
 # 5 fraction, 6 zone, 7 zone sign, 8 zone hour, 9 zone colon, 10 zone minute, 11 zone second.
 _TS_REST = (
     r"(?s)^.([0-9]{2})(?:(:?)([0-9]{2})(?:\2([0-9]{2})(?:[.,]([0-9]+))?)?)?"
-    r"(Z|([+-])([0-9]{2})(?:(:?)([0-9]{2})(?:\9([0-9]{2})(?:[.,][0-9]+)?)?)?)?$"
+    r"(Z|([+-])([0-9]{2})(?:(:?)([0-9]{2})(?:\9([0-9]{2})(?:[.,][0-9]+)?)?)?)?\z"
 )
 
-_INT_SHAPE = rf"^{_WS}*[+-]?[0-9]+(_[0-9]+)*{_WS}*$"
+_INT_SHAPE = rf"^{_WS}*[+-]?[0-9]+(_[0-9]+)*{_WS}*\z"
 
 
 def _tmp() -> str:

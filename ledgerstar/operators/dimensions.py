@@ -21,6 +21,7 @@ compare every order of a customer with every version of it:
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,15 +30,6 @@ from ledgerstar import schemas
 from ledgerstar.functions.keys import customer_key
 
 OPEN_END = dt.date(9999, 12, 31)
-# Interval derivation: bucket width in days for the first level of ``lead``.
-LEAD_BUCKET_DAYS = 32
-# Point-in-time join: customers with more versions than this are joined per calendar month.
-MANY_VERSIONS = 64
-
-
-def _day_number(col: Column) -> Column:
-    return F.datediff(col, F.lit(dt.date(1970, 1, 1)))
-
 
 def scd2_customer_dimension(history: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """Half-open validity intervals and surrogate keys for every customer-history row.
@@ -47,23 +39,14 @@ def scd2_customer_dimension(history: DataFrame, keys: tuple[str, ...] = ()) -> D
     Extra ``keys`` (a delivery id, say) derive separate histories side by side.
     """
     part = list(keys) + ["customer_id"]
-    h = history.select(*part, "region", "valid_from").withColumn(
-        "_bucket", F.floor(_day_number(F.col("valid_from")) / LEAD_BUCKET_DAYS)
-    )
-    within = Window.partitionBy(*part, "_bucket").orderBy("valid_from")
-    h = h.withColumn("_next_in_bucket", F.lead("valid_from").over(within))
-    starts = h.groupBy(*part, "_bucket").agg(F.min("valid_from").alias("_bucket_start"))
-    across = Window.partitionBy(*part).orderBy("_bucket")
-    starts = starts.select(*part, "_bucket", F.lead("_bucket_start").over(across).alias("_next_bucket_start"))
-    joined = h.join(starts, part + ["_bucket"])
-    valid_to = F.coalesce(F.col("_next_in_bucket"), F.col("_next_bucket_start"), F.lit(OPEN_END))
-    return joined.select(
+    following = Window.partitionBy(*part).orderBy("valid_from")  # one row per customer and day at most
+    return history.select(
         *keys,
         customer_key(F.col("customer_id"), F.col("valid_from")).alias("customer_key"),
         "customer_id",
         "region",
         "valid_from",
-        valid_to.alias("valid_to"),
+        F.coalesce(F.lead("valid_from").over(following), F.lit(OPEN_END)).alias("valid_to"),
     )
 
 
@@ -86,55 +69,41 @@ def point_in_time(
     example a delivery id) must be present on both sides.  ``how`` is ``inner``, ``left`` or
     ``left_anti``.  Version columns come back as customer_key, region, valid_from, valid_to.
     """
-    join_keys = list(keys) + ["customer_id"]
-    spans = (
-        versions.groupBy(*join_keys)
-        .agg(
-            F.count(F.lit(1)).alias("_n"),
-            F.min("valid_from").alias("_lo_date"),
-            F.max("valid_from").alias("_hi_date"),
-        )
-        .filter(F.col("_n") > MANY_VERSIONS)
-        .select(*join_keys, _month_index(F.col("_lo_date")).alias("_lo"), _month_index(F.col("_hi_date")).alias("_hi"))
+    on_keys = list(keys) + ["customer_id"]
+    columns = ["customer_key", "region", "valid_from", "valid_to"]
+    d = F.col(date_col)
+
+    def renamed(side: DataFrame, mark: str) -> DataFrame:
+        return side.select(*[F.col(c).alias(f"_{mark}_{c}") for c in on_keys + columns])
+
+    def same(mark: str) -> Column:
+        return reduce(Column.__and__, [F.col(k) == F.col(f"_{mark}_{k}") for k in on_keys])
+
+    # Most rows take their customer's latest version: one row per customer, a plain join.
+    latest = renamed(versions.where(F.col("valid_to") == OPEN_END), "l")
+    # Older rows meet the closed versions of their month only.
+    closed = renamed(versions.where(F.col("valid_to") < OPEN_END), "c").withColumn(
+        "_c_month", F.explode(F.sequence(_month_index(F.col("_c_valid_from")), _month_index(F.date_sub("_c_valid_to", 1))))
     )
-    # Version side: every column renamed so the join condition never refers to a column
-    # by lineage (both sides may derive from the same history).
-    v = versions.select(
-        *[F.col(k).alias(f"_v_{k}") for k in join_keys],
-        F.col("customer_key").alias("_v_customer_key"),
-        F.col("region").alias("_v_region"),
-        F.col("valid_from").alias("_v_from"),
-        F.col("valid_to").alias("_v_to"),
+    older = F.col("_l_valid_from").isNull() | (d < F.col("_l_valid_from"))
+    joined = (
+        rows.join(latest, same("l") & (d < F.col("_l_valid_to")), "left")
+        .withColumn("_month", F.when(older, _month_index(d)))
+        .join(
+            closed,
+            same("c") & (F.col("_month") == F.col("_c_month")) & (d >= F.col("_c_valid_from")) & (d < F.col("_c_valid_to")),
+            "left",
+        )
+        .select(
+            *rows.columns,
+            *[F.when(F.col("_month").isNull(), F.col(f"_l_{c}")).otherwise(F.col(f"_c_{c}")).alias(f"_v_{c}") for c in columns],
+        )
     )
-    v_spans = spans.select(*[F.col(k).alias(f"_v_{k}") for k in join_keys], "_lo", "_hi")
-    v = v.join(v_spans, [f"_v_{k}" for k in join_keys], "left")
-    first_bin = _month_index(F.col("_v_from"))
-    last_bin = F.least(_month_index(F.date_sub(F.col("_v_to"), 1)), F.col("_hi"))
-    v = v.withColumn(
-        "_v_bin",
-        F.explode(F.when(F.col("_hi").isNull(), F.array(F.lit(0))).otherwise(F.sequence(first_bin, last_bin))),
-    ).drop("_lo", "_hi")
-
-    r = rows.join(spans, join_keys, "left")
-    d = F.col(date_col)
-    r = r.withColumn(
-        "_bin",
-        F.when(F.col("_hi").isNull(), F.lit(0)).otherwise(F.greatest(F.col("_lo"), F.least(F.col("_hi"), _month_index(d)))),
-    ).drop("_lo", "_hi")
-
-    on = (F.col("_bin") == F.col("_v_bin")) & (d >= F.col("_v_from")) & (d < F.col("_v_to"))
-    for k in join_keys:
-        on = on & (F.col(k) == F.col(f"_v_{k}"))
     if how == "left_anti":
-        return r.join(v, on, "left_anti").drop("_bin")
-    joined = r.join(v, on, how)
-    return joined.select(
-        *rows.columns,
-        F.col("_v_customer_key").alias("customer_key"),
-        F.col("_v_region").alias("region"),
-        F.col("_v_from").alias("valid_from"),
-        F.col("_v_to").alias("valid_to"),
-    )
+        return joined.where(F.col("_v_valid_from").isNull()).select(*rows.columns)
+    if how == "inner":
+        joined = joined.where(F.col("_v_valid_from").isNotNull())
+    return joined.select(*rows.columns, *[F.col(f"_v_{c}").alias(c) for c in columns])
 
 
 def point_in_time_join(staging: DataFrame, dim_customer: DataFrame) -> DataFrame:

@@ -246,7 +246,7 @@ def fact_merge(spark: SparkSession, folder: str, delivery_id: int | None = None)
     lines = intake.lines.filter(F.col("delivery_id") == delivery_id)
     changes = intake.changes.filter(F.col("delivery_id") == delivery_id)
     ev = candidates.evaluate(base, lines, changes)
-    return candidates.merged_facts(base, ev.new_facts, delivery_id)
+    return materialize(spark, candidates.merged_facts(base, ev.new_facts, delivery_id), "merged-facts")
 
 
 def affected_key_load(spark: SparkSession, folder: str, delivery_id: int | None = None) -> DataFrame:
@@ -258,30 +258,25 @@ def affected_key_load(spark: SparkSession, folder: str, delivery_id: int | None
 def _restatement_rows(spark: SparkSession, folder: str, delivery_id: int | None) -> DataFrame:
     intake = Intake(spark, read_feeds(spark, folder))
     state = read_state(spark, folder)
-    base = base_of(state)
-    if delivery_id is None:
-        dups = duplicate_history_deliveries(intake.changes, state.customer_history)
-        usable = intake.summary.filter(
-            F.col("changes_file").isNotNull() & F.col("change_reason").isNull()
-        ).join(dups, "delivery_id", "left_anti")
-        delivery_id = _first_delivery(usable, F.lit(True))
-    changes = intake.changes.filter(F.col("delivery_id") == F.lit(delivery_id))
-    own = intake.lines.filter(F.col("delivery_id") == F.lit(delivery_id)).select("order_id")
-    no_lines = intake.lines.filter(F.lit(False))
-    ev = candidates.evaluate(base, no_lines, changes)
-    return ev.rows.join(own, "order_id", "left_anti").filter(
-        F.col("b_customer_key").isNotNull()
-        & F.col("customer_key").isNotNull()
-        & (F.col("b_customer_key") != F.col("customer_key"))
+    usable = intake.summary.filter(F.col("changes_file").isNotNull() & F.col("change_reason").isNull()).join(
+        duplicate_history_deliveries(intake.changes, state.customer_history), "delivery_id", "left_anti"
     )
+    if delivery_id is not None:
+        usable = usable.filter(F.col("delivery_id") == delivery_id)
+    changes = intake.changes.join(usable.select("delivery_id"), "delivery_id", "left_semi")
+    ev = candidates.evaluate(base_of(state), intake.lines.filter(F.lit(False)), changes)
+    moved = materialize(spark, ev.rows.filter("b_customer_key != customer_key"), "restated-orders")
+    if delivery_id is None:
+        delivery_id = _first_delivery(usable.join(moved.select("delivery_id"), "delivery_id", "left_semi"), F.lit(True))
+    return moved.filter(F.col("delivery_id") == F.lit(delivery_id))
 
 
 def fact_restatement(spark: SparkSession, folder: str, delivery_id: int | None = None) -> DataFrame:
     """Existing orders whose customer version changes when a delivery's back-dated customer
-    changes apply (orders of its own sales file are not considered).
+    changes apply.  The delivery's sales lines play no part.
 
     By default the delivery is the first, in arrival order, with a valid change file that
-    adds no repeated history key.
+    adds no repeated history key and restates any order.
     """
     rows = _restatement_rows(spark, folder, delivery_id)
     dim = scd2_customer_dimension(read_state(spark, folder).customer_history).select(

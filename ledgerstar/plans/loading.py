@@ -11,9 +11,9 @@ delivery.  A delivery that passes is staged under its hash and published by one
 
 from __future__ import annotations
 
-import json
-from dataclasses import dataclass
+import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +28,7 @@ from ledgerstar.plans.candidates import (
     duplicate_history_deliveries,
     stored_conflict_deliveries,
 )
-from ledgerstar.session import materialize, scratch_path
+from ledgerstar.session import checkpoint_root, materialize, scratch_path
 from ledgerstar.sources.tables import read_feeds, read_state
 from ledgerstar.sources.warehouse import Warehouse
 
@@ -49,12 +49,13 @@ def open_warehouse(spark: SparkSession, folder: str, root: str | None = None) ->
     under ``root`` (a fresh location in the shared scratch folder by default).  The first
     open writes the starting fact and current-version snapshots (commit 0)."""
     wh = Warehouse(spark, root or scratch_path(spark, "warehouse"), read_state(spark, folder))
-    if not wh.has_snapshot(0):
+    if not wh.is_open():
         state = wh.initial
         staging = latest_versions(state.raw_sales, keep_batch_hash=True)
         wh.write_snapshot("staging", 0, staging)
         dim = dimensions.scd2_customer_dimension(state.customer_history)
         wh.write_snapshot("facts", 0, facts_from(wh.snapshot("staging", 0).drop("batch_hash"), dim))
+        wh.mark_open()
     return wh
 
 
@@ -89,35 +90,25 @@ def _checks(m: dict) -> dict[str, int]:
     }
 
 
-@dataclass
-class StopAfter:
-    """Simulated stop: end the run right after ``step`` of delivery ``delivery_id``
-    (``staged``: raw rows and changes written; ``snapshots``: facts written too)."""
-
-    delivery_id: int
-    step: str
-
-
-class Stopped(Exception):
-    pass
-
-
 def load_deliveries(
     spark: SparkSession,
     folder: str,
     root: str | None = None,
-    stop: StopAfter | None = None,
     only: list[int] | None = None,
 ) -> tuple[Warehouse, DataFrame]:
     """Load every delivery (or the ``only`` ones) in arrival order, each all-or-nothing;
     return the warehouse and one outcome row per delivery (delivery_id, batch_hash, status,
-    reason, rows)."""
+    reason, rows).
+
+    Deliveries are judged against the warehouse as it stands, so loading them in several
+    calls gives the same outcomes and facts as loading them in one.  A call after a stop goes
+    on where that one ended."""
     wh = open_warehouse(spark, folder, root)
     feeds = read_feeds(spark, folder)
     if only is not None:
         feeds = type(feeds)(feeds.deliveries.filter(F.col("delivery_id").isin(only)), feeds.order_feed, feeds.change_feed)
     intake = Intake(spark, feeds)
-    start = wh.initial
+    start = wh.state()
     summary = intake.summary
     considered = intake.passing_scans.select("delivery_id")
     lines_all = intake.lines.join(considered, "delivery_id", "left_semi")
@@ -129,8 +120,8 @@ def load_deliveries(
     )
     # The delivery list: one row per delivered file pair, the unit the loop iterates over.
     plan = flagged.orderBy("arrived_at", "delivery_id").collect()
-    committed = {r["batch_hash"]: int(r["commit_seq"]) for r in wh.ledger().filter("commit_seq > 0").collect()}
-    run_loaded: list[int] = [r["delivery_id"] for r in plan if r["batch_hash"] in committed]
+    committed: set[str] = set()  # by this call, as is the next; earlier ones are in the state
+    run_loaded: list[int] = []
 
     dim = _customer_versions(wh)
     base_row = candidates.base_measures(_base(wh, dim)).first().asDict()
@@ -178,16 +169,12 @@ def load_deliveries(
             continue
         seq = wh.last_commit() + 1
         wh.write_batch(h, lines, changes)
-        if stop and stop.delivery_id == did and stop.step == "staged":
-            raise Stopped(did)
         new_versions = ev.versions()
         staging = base.staging.join(new_versions.select("order_id"), "order_id", "left_anti").unionByName(new_versions)
         wh.write_snapshot("staging", seq, staging)
         wh.write_snapshot("facts", seq, candidates.merged_facts(base, ev.new_facts, did))
-        if stop and stop.delivery_id == did and stop.step == "snapshots":
-            raise Stopped(did)
-        wh.publish(seq, h, d["sales_file"], int(d["lines"]))
-        committed[h] = seq
+        wh.publish(seq, h, d["sales_file"], int(d["lines"]), did)
+        committed.add(h)
         run_loaded.append(did)
         if d["changes_file"] is not None:
             dim = _customer_versions(wh)
@@ -202,16 +189,12 @@ def load_all_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     return load_deliveries(spark, folder)[1]
 
 
-def load_restart(spark: SparkSession, folder: str) -> DataFrame:
-    """Resume after a stop: the first loadable delivery is stopped after its rows were
-    staged (never published), then the run restarts on the same warehouse and finishes."""
-    root = scratch_path(spark, "warehouse")
-    first = delivery_load_alone(spark, folder).filter("status = 'loaded'").orderBy("delivery_id").first()
-    if first is not None:
-        try:
-            load_deliveries(spark, folder, root, StopAfter(int(first["delivery_id"]), "staged"))
-        except Stopped:
-            pass
+def load_restart(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Go on with a load that stopped: rows of batches that were written but never committed
+    are ignored, and deliveries without a ledger row are loaded, as if nothing had happened.
+
+    ``root`` is the stopped load's warehouse; without it, only the stored tables hold traces
+    of a stopped load."""
     return load_deliveries(spark, folder, root)[1]
 
 
@@ -293,15 +276,18 @@ def run_report(spark: SparkSession, folder: str) -> DataFrame:
     return run_report_of(spark, wh, outcomes, read_feeds(spark, folder).deliveries)
 
 
-def run_evidence_append(spark: SparkSession, folder: str) -> DataFrame:
-    """Append a timestamped, queryable copy of the run report to the evidence table."""
+def run_evidence_append(spark: SparkSession, folder: str, evidence_table: str | None = None) -> DataFrame:
+    """Append a timestamped, queryable copy of the run report to the evidence table.
+
+    The table at ``evidence_table`` outlives the run: every run adds one row to it.  By default
+    it lies in the session's shared folder."""
     wh, outcomes = load_deliveries(spark, folder)
     report = run_report_of(spark, wh, outcomes, read_feeds(spark, folder).deliveries)
     evidence = report.select(
         F.localtimestamp().alias("verified_at"),
-        F.parse_json(F.to_json(F.struct(*report.columns))).alias("report"),
+        F.parse_json(F.to_json(F.struct(*report.columns), {"ignoreNullFields": "false"})).alias("report"),
     )
-    path = wh._path("run_evidence")
+    path = evidence_table or f"{checkpoint_root(spark)}/ledgerstar/run_evidence"
     evidence.write.mode("append").parquet(path)
     return spark.read.parquet(path)
 
@@ -372,8 +358,7 @@ def raw_sales_append(spark: SparkSession, folder: str, delivery_id: int | None =
     d = intake.summary.filter(F.col("delivery_id") == delivery_id).first()
     lines = intake.lines.filter(F.col("delivery_id") == delivery_id)
     empty_changes = spark.createDataFrame([], schemas.CUSTOMER_HISTORY)
-    for _ in range(2):
-        wh.write_batch(d["batch_hash"], lines, empty_changes)
+    wh.write_batch(d["batch_hash"], lines, empty_changes)
     appended = spark.read.schema(schemas.STAGING_SALES).parquet(wh._path("raw_sales", f"batch_hash={d['batch_hash']}"))
     return committed.unionByName(appended.withColumn("batch_hash", F.lit(d["batch_hash"])))
 
@@ -395,8 +380,7 @@ def customer_history_append(spark: SparkSession, folder: str, delivery_id: int |
     d = intake.summary.filter(F.col("delivery_id") == delivery_id).first()
     changes = intake.changes.filter(F.col("delivery_id") == delivery_id)
     no_rows = intake.lines.filter(F.lit(False))
-    for _ in range(2):
-        wh.write_batch(d["batch_hash"], no_rows, changes)
+    wh.write_batch(d["batch_hash"], no_rows, changes)
     appended = spark.read.schema(schemas.CUSTOMER_HISTORY).parquet(
         wh._path("customer_changes", f"batch_hash={d['batch_hash']}")
     )
@@ -421,44 +405,35 @@ def batch_ledger_append(spark: SparkSession, folder: str, delivery_id: int | Non
 def seed_dimensions(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Store the product, store and customer seeds once.
 
-    Fails, storing nothing, if a seed key repeats.  Does nothing if products are already
-    stored.  Products are written last: they are the marker of a completed seed, so an
-    interrupted seed is redone in full.
+    Fails, storing nothing, if a seed key repeats.  Does nothing if seeds are already stored.
+    Each attempt writes to a place of its own; a last row that names the place makes all three
+    tables valid at once, so an interrupted attempt leaves nothing that counts.
     """
     state = read_state(spark, folder)
     root = root or scratch_path(spark, "warehouse")
-    repeated = dimensions.seed_key_check(state.dim_product, state.dim_store, state.customer_history)
-    if repeated.limit(1).count() > 0:
+    seeds = {"customer_history": state.customer_history, "dim_store": state.dim_store, "dim_product": state.dim_product}
+    if seed_location(spark, root) is not None:
+        return spark.createDataFrame([(name, 0) for name in seeds], "table_name string, rows_written bigint")
+    if not dimensions.seed_key_check(state.dim_product, state.dim_store, state.customer_history).isEmpty():
         raise ValueError("seed keys repeat; nothing was stored")
-    products_path = f"{root}/seed/dim_product"
-    try:
-        spark.read.schema(schemas.DIM_PRODUCT).parquet(products_path).limit(1).count()
-        already = True
-    except Exception:
-        already = False
-    seeds = [("customer_history", state.customer_history), ("dim_store", state.dim_store), ("dim_product", state.dim_product)]
+    place = f"{root}/seed/{uuid.uuid4().hex}"
     written = []
-    for name, df in seeds:
-        if already:
-            written.append((name, 0))
-            continue
-        df.write.mode("overwrite").parquet(f"{root}/seed/{name}")
-        written.append((name, spark.read.parquet(f"{root}/seed/{name}").count()))
+    for name, df in seeds.items():
+        df.write.parquet(f"{place}/{name}")
+        written.append((name, spark.read.parquet(f"{place}/{name}").count()))
+    spark.createDataFrame([(place,)], "place string").coalesce(1).write.mode("overwrite").parquet(f"{root}/seed_place")
     return spark.createDataFrame(written, "table_name string, rows_written bigint")
 
 
-# Relations of the layered warehouse and their column counts.
-RELATIONS = [
-    ("raw.batches", 3),
-    ("raw.sales", 9),
-    ("raw.customer_history", 3),
-    ("staging.sales", 8),
-    ("marts.dim_customer", 5),
-    ("marts.dim_date", 4),
-    ("marts.dim_product", 2),
-    ("marts.dim_store", 2),
-    ("marts.fact_sales", 9),
-]
+def seed_location(spark: SparkSession, root: str) -> str | None:
+    """Where the complete seeds of the warehouse at ``root`` lie, or None."""
+    try:
+        row = spark.read.schema("place string").parquet(f"{root}/seed_place").first()
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return row and row[0]
 
 
 def warehouse_relations(wh: Warehouse) -> dict[str, DataFrame]:
@@ -482,7 +457,8 @@ def warehouse_relations(wh: Warehouse) -> dict[str, DataFrame]:
 
 def warehouse_init(spark: SparkSession, folder: str) -> DataFrame:
     """Create (or reopen) the warehouse over the stored state and list its relations with
-    column and row counts.  Running it again reuses the same starting snapshots."""
+    column and row counts.  Running it again reuses the same starting snapshots.  Stored
+    tables that ``folder`` lacks are empty."""
     root = scratch_path(spark, "warehouse")
     open_warehouse(spark, folder, root)
     wh = open_warehouse(spark, folder, root)
@@ -490,10 +466,10 @@ def warehouse_init(spark: SparkSession, folder: str) -> DataFrame:
     for name, df in rels.items():
         df.createOrReplaceTempView(name.replace(".", "_"))
     parts = [
-        rels[name].agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("relation"), F.lit(cols).cast("int").alias("column_count"), "rows"
+        df.agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(name).alias("relation"), F.lit(len(df.columns)).cast("int").alias("column_count"), "rows"
         )
-        for name, cols in RELATIONS
+        for name, df in rels.items()
     ]
     out = parts[0]
     for p in parts[1:]:

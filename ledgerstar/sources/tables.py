@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerstar import schemas
@@ -18,6 +19,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLE_SCHEMAS[name]).parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def read_or_empty(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Like :func:`read_table`, and empty where the table was never stored."""
+    try:
+        return read_table(spark, folder, name)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schemas.TABLE_SCHEMAS[name])
+
+
 @dataclass(frozen=True)
 class WarehouseState:
     """The stored state a load works against.
@@ -48,11 +59,11 @@ class Feeds:
 
 def read_state(spark: SparkSession, folder: str) -> WarehouseState:
     return WarehouseState(
-        order_history=read_table(spark, folder, "order_history"),
-        customer_history=read_table(spark, folder, "customer_history"),
-        batch_ledger=read_table(spark, folder, "batch_ledger"),
-        dim_product=read_table(spark, folder, "dim_product"),
-        dim_store=read_table(spark, folder, "dim_store"),
+        order_history=read_or_empty(spark, folder, "order_history"),
+        customer_history=read_or_empty(spark, folder, "customer_history"),
+        batch_ledger=read_or_empty(spark, folder, "batch_ledger"),
+        dim_product=read_or_empty(spark, folder, "dim_product"),
+        dim_store=read_or_empty(spark, folder, "dim_store"),
     )
 
 

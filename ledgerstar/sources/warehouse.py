@@ -29,9 +29,13 @@ from pyspark.sql import types as T
 from ledgerstar import schemas
 from ledgerstar.sources.tables import WarehouseState
 
-_LEDGER_STORED = T.StructType(schemas.BATCH_LEDGER.fields + [T.StructField("commit_seq", T.IntegerType())])
+_LEDGER_STORED = T.StructType(
+    schemas.BATCH_LEDGER.fields + [T.StructField("delivery_id", T.LongType()), T.StructField("commit_seq", T.IntegerType())]
+)
 _STAGING_STORED = T.StructType(schemas.STAGING_SALES.fields + [T.StructField("batch_hash", T.StringType())])
 
+_OPENED = T.StructType([T.StructField("complete", T.BooleanType())])
+
 
 @dataclass
 class Warehouse:
@@ -52,7 +56,7 @@ class Warehouse:
 
     def ledger(self) -> DataFrame:
         """Committed batches with their commit number (0 for batches committed before)."""
-        start = self.initial.batch_ledger.withColumn("commit_seq", F.lit(0))
+        start = self.initial.batch_ledger.withColumns({"delivery_id": F.lit(None).cast("bigint"), "commit_seq": F.lit(0)})
         return start.unionByName(self._read("ledger", _LEDGER_STORED))
 
     def last_commit(self) -> int:
@@ -69,7 +73,9 @@ class Warehouse:
         )
         committed_changes = changes.join(ledger.select("batch_hash"), "batch_hash", "left_semi").drop("batch_hash")
         return WarehouseState(
-            order_history=self.initial.order_history.unionByName(appended),
+            # Rows that an earlier, never committed load left behind stay out, even if their
+            # batch is committed here.
+            order_history=self.initial.raw_sales.unionByName(appended),
             customer_history=self.initial.customer_history.unionByName(committed_changes),
             batch_ledger=ledger,
             dim_product=self.initial.dim_product,
@@ -81,19 +87,18 @@ class Warehouse:
         schema = schemas.FACT_SALES if name == "facts" else _STAGING_STORED
         return self.spark.read.schema(schema).parquet(self._path(name, f"commit_seq={seq}"))
 
-    def has_snapshot(self, commit: int = 0) -> bool:
-        try:
-            self.snapshot("facts", commit).limit(1).count()
-            self.snapshot("staging", commit).limit(1).count()
-            return True
-        except AnalysisException:
-            return False
+    def is_open(self) -> bool:
+        """Whether the starting snapshots were written to the end."""
+        return not self._read("opened", _OPENED).isEmpty()
 
     # Writes ------------------------------------------------------------------------------
 
     def write_snapshot(self, name: str, commit: int, df: DataFrame) -> None:
         df.write.mode("overwrite").parquet(self._path(name, f"commit_seq={commit}"))
 
+    def mark_open(self) -> None:
+        self.spark.createDataFrame([(True,)], _OPENED).coalesce(1).write.mode("overwrite").parquet(self._path("opened"))
+
     def write_batch(self, batch_hash: str, rows: DataFrame, changes: DataFrame) -> None:
         """Stage a batch's raw rows and change records under its hash (idempotent)."""
         rows.select(*schemas.STAGING_SALES.fieldNames()).write.mode("overwrite").parquet(
@@ -103,9 +108,10 @@ class Warehouse:
             self._path("customer_changes", f"batch_hash={batch_hash}")
         )
 
-    def publish(self, commit: int, batch_hash: str, source_name: str, row_count: int) -> None:
+    def publish(self, commit: int, batch_hash: str, source_name: str, row_count: int, delivery_id: int | None = None) -> None:
         """Append the ledger row: the single, last write that makes a batch visible."""
-        row = self.spark.createDataFrame([(batch_hash, source_name, row_count)], schemas.BATCH_LEDGER)
+        stored = T.StructType(_LEDGER_STORED.fields[:-1])
+        row = self.spark.createDataFrame([(batch_hash, source_name, row_count, delivery_id)], stored)
         row.coalesce(1).write.mode("overwrite").parquet(self._path("ledger", f"commit_seq={commit}"))
 
     def write_outcomes(self, outcomes: DataFrame) -> DataFrame:

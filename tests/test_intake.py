@@ -53,6 +53,11 @@ ODD_LINES = [
     ("2026-07-01", "2026-07-01T10:00", "7", "-1", "out_of_range"),
     ("2026-07-01", "2026-07-01T10:00", "7", "99999999999999999999999", "out_of_range"),
     ("2026-07-01", "2026-07-01T10:00", "", "5", "missing_field"),
+    ("2026-07-01\n", "2026-07-01T10:00", "7", "5", "bad_date"),
+    ("2026-W27-3\n", "2026-07-01T10:00", "7", "5", "bad_date"),
+    ("2026-07-01", "2026-07-01T10:00:00\n", "7", "5", "bad_timestamp"),
+    ("2026-07-01", "2026-W27-10:00", "7", "5", None),
+    ("2026-07-01", "2026-W27-3T10:00", "7", "5", None),
 ]
 
 

@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import shutil
 
+import pyarrow.parquet as pq
+import pytest
+
+from ledgerstar import schemas
 from ledgerstar.operators import dimensions, facts, quality, versions
-from ledgerstar.plans import loading
+from ledgerstar.plans import candidates, loading, streams
 from ledgerstar.session import scratch_path
+from ledgerstar.sources.warehouse import Warehouse
 
 
 def _final_checks(wh):
@@ -37,20 +44,155 @@ def test_load_all_then_rerun(spark, data_root):
     assert wh.state().batch_ledger.count() == wh.initial.batch_ledger.count() + len(loaded)
 
 
-def test_restart_equals_uninterrupted(spark, data_root):
-    folder = os.path.join(data_root, "sf0.001")
-    wh_a, plain = loading.load_deliveries(spark, folder)
-    plain_rows = {r.delivery_id: r for r in plain.collect()}
-    first_loaded = min(d for d, r in plain_rows.items() if r.status == "loaded")
-    for step in ("staged", "snapshots"):
-        root = scratch_path(spark, "test-warehouse")
-        try:
-            loading.load_deliveries(spark, folder, root, loading.StopAfter(first_loaded, step))
-        except loading.Stopped:
-            pass
-        wh_b, resumed = loading.load_deliveries(spark, folder, root)
-        assert {r.delivery_id: r for r in resumed.collect()} == plain_rows
-        assert wh_b.snapshot("facts").exceptAll(wh_a.snapshot("facts")).count() == 0
-        assert wh_a.snapshot("facts").exceptAll(wh_b.snapshot("facts")).count() == 0
-        assert wh_b.state().raw_sales.exceptAll(wh_a.state().raw_sales).count() == 0
-        assert wh_b.state().batch_ledger.count() == wh_a.state().batch_ledger.count()
+class Stopped(Exception):
+    pass
+
+
+@pytest.mark.parametrize("step", ["write_batch", "write_snapshot", "publish"])
+def test_restart_equals_uninterrupted(spark, feed, loaded, monkeypatch, step):
+    """A load that stops right after, or for publish right before, a write goes on as if nothing happened."""
+    plain, expected = loaded
+    root, write = scratch_path(spark, "test-warehouse"), getattr(Warehouse, step)
+
+    def stopping(wh, *args):
+        if step != "publish":
+            write(wh, *args)
+        raise Stopped
+
+    monkeypatch.setattr(Warehouse, step, stopping)
+    with pytest.raises(Stopped):
+        loading.load_deliveries(spark, feed, root)
+    monkeypatch.undo()
+    resumed = loading.load_restart(spark, feed, root)
+    assert sorted(resumed.collect()) == sorted(expected.collect())
+    wh = loading.open_warehouse(spark, feed, root)
+    assert sorted(wh.snapshot("facts").collect()) == sorted(plain.snapshot("facts").collect())
+    assert wh.state().raw_sales.count() == plain.state().raw_sales.count()
+
+
+D, T = dt.date, dt.datetime
+
+
+@pytest.fixture(scope="module")
+def loaded(spark, feed):
+    """The warehouse and outcomes of loading the whole feed in one call."""
+    return loading.load_deliveries(spark, feed)
+
+
+@pytest.fixture(scope="module")
+def feed(spark, tmp_path_factory):
+    """Made-up stored tables and six deliveries, of which each outcome follows from its file name."""
+    hashes = ["a" * 64, "b" * 64]
+    folder = tmp_path_factory.mktemp("feed")
+    tables = {
+        "dim_product": [("P1", "Toys")],
+        "dim_store": [("S1", "Main street")],
+        "customer_history": [("C1", "North", D(2024, 1, 1)), ("C2", "South", D(2024, 1, 1))],
+        "order_history": [
+            ("O1", D(2024, 2, 1), "C1", "P1", "S1", 1, 100, T(2024, 2, 1), hashes[0]),
+            ("O8", D(2024, 2, 1), "C1", "P1", "S1", 1, 100, T(2024, 2, 1), hashes[1]),  # never committed
+        ],
+        "batch_ledger": [(hashes[0], "first.csv", 1)],
+    }
+    line = lambda order, quantity, customer="C1", product="P1", store="S1", stamp="2026-07-01T10:00:00": (
+        order, "2026-06-01", customer, product, store, str(quantity), "100", stamp
+    )
+    files = {
+        "new.csv": [line("O2", 1), line("O1", 5)],
+        "conflict.csv": [line("O2", 2)],
+        "again.csv": [line("O2", 1), line("O1", 5)],
+        "unknown_product.csv": [line("O3", 1, product="P9")],
+        "unknown_store.csv": [line("O3", 1, store="S9")],
+        "unknown_customer.csv": [line("O3", 1, customer="C9")],
+        "moved.csv": [line("O4", 1)],
+        "moved_again.csv": [line("O5", 1)],
+        "last.csv": [line("O3", 7, "C2")],
+    }
+    changes = {"moved.csv": "move1.csv", "moved_again.csv": "move2.csv"}
+    names = "order_id,order_date,customer_id,product_id,store_id,quantity,unit_price_cents,updated_at"
+    change_names = "customer_id,region,valid_from"
+    tables["deliveries"] = [
+        (i, T(2026, 7, 1 + i), f, names, "LF", changes.get(f), change_names if f in changes else None, "LF" if f in changes else None)
+        for i, f in enumerate(files)
+    ]
+    tables["order_feed"] = [(f, k + 2, *x) for f, xs in files.items() for k, x in enumerate(xs)]
+    tables["change_feed"] = [("move1.csv", 2, "C1", "West", "2026-05-01"), ("move2.csv", 2, "C1", "East", "2026-05-01")]
+    for name, data in tables.items():
+        store(spark, data, name, folder)
+    return str(folder)
+
+
+def store(spark, data, name, folder):
+    pq.write_table(spark.createDataFrame(data, schemas.TABLE_SCHEMAS[name]).toArrow(), f"{folder}/{name}.parquet")
+
+
+OUTCOMES = [
+    ("loaded", None, 2),
+    ("rejected", "stored_conflict", 0),
+    ("replayed", None, 0),
+    *[("rejected", "quality_gate", 0)] * 3,
+    ("loaded", None, 1),
+    ("rejected", "duplicate_history", 0),
+    ("loaded", None, 1),
+]
+
+
+def test_several_calls_equal_one_call(spark, feed, loaded):
+    once, outcomes = loaded
+    assert [(r.status, r.reason, r.rows) for r in sorted(outcomes.collect())] == OUTCOMES
+    root = scratch_path(spark, "test-warehouse")
+    found = []
+    for some in ([0], [1, 2, 3, 4, 5, 6], [7, 8]):  # conflicts lie across the calls
+        wh, outcomes = loading.load_deliveries(spark, feed, root, only=some)
+        found += [(r.status, r.reason, r.rows) for r in sorted(outcomes.collect())]
+    assert found == OUTCOMES
+    facts_of = lambda w: {r.order_id: r.quantity for r in w.snapshot("facts").collect()}
+    assert facts_of(wh) == facts_of(once) == {"O1": 5, "O2": 1, "O3": 7, "O4": 1}
+    _final_checks(wh)
+
+
+def test_stream_keeps_the_outcome_of_a_load_that_stopped_before_writing_it(spark, feed):
+    root = scratch_path(spark, "test-warehouse")
+    loading.load_deliveries(spark, feed, root, only=[0])
+    found = streams.ingest_deliveries(spark, feed, root, f"{root}/progress")
+    assert [(r.status, r.reason, r.rows) for r in sorted(found.collect())] == OUTCOMES
+
+
+def test_seeds_are_stored_together_or_not_at_all(spark, feed, monkeypatch):
+    root = scratch_path(spark, "test-warehouse")
+    from pyspark.sql.readwriter import DataFrameWriter
+
+    write = DataFrameWriter.parquet
+
+    def failing(self, path, *args, **more):
+        if path.endswith("dim_product"):
+            raise Stopped
+        return write(self, path, *args, **more)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", failing)
+    with pytest.raises(Stopped):
+        loading.seed_dimensions(spark, feed, root)
+    monkeypatch.undo()
+    assert loading.seed_location(spark, root) is None
+    rows = lambda: {r.table_name: r.rows_written for r in loading.seed_dimensions(spark, feed, root).collect()}
+    assert rows() == {"dim_product": 1, "dim_store": 1, "customer_history": 2}
+    assert set(rows().values()) == {0}
+
+
+def test_empty_location_has_every_relation(spark, tmp_path):
+    found = {r.relation: (r.column_count, r.rows) for r in loading.warehouse_init(spark, str(tmp_path)).collect()}
+    assert len(found) == 9 and {n for _, n in found.values()} == {0}
+    assert found["raw.sales"][0] == found["marts.fact_sales"][0] == 9 and found["staging.sales"][0] == 8
+
+
+def test_evidence_grows_by_a_row_a_run(spark, feed):
+    table = scratch_path(spark, "evidence")
+    assert [loading.run_evidence_append(spark, feed, table).count() for _ in range(2)] == [1, 2]
+
+
+def test_back_dated_changes_restate_orders(spark, feed, tmp_path):
+    assert candidates.fact_restatement(spark, feed).collect() == []  # its change is later than every stored order
+    shutil.copytree(feed, tmp_path, dirs_exist_ok=True)
+    store(spark, [("move1.csv", 2, "C1", "West", "2024-01-15")], "change_feed", tmp_path)
+    feed = str(tmp_path)
+    assert [(r.order_id, r.old_region, r.new_region) for r in candidates.fact_restatement(spark, feed).collect()] == [("O1", "North", "West")]

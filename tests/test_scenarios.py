@@ -52,7 +52,6 @@ def test_exact_revenue_at_the_limits(spark):
 
 
 def test_hot_customer_many_versions(spark):
-    # A customer with more versions than the per-month threshold takes the binned path.
     changes = [("A", f"R{i % 3}", D(2024, 1, 1) + dt.timedelta(days=3 * i)) for i in range(300)]
     history = spark.createDataFrame(changes, schemas.CUSTOMER_HISTORY)
     days = [D(2023, 12, 31)] + [D(2024, 1, 1) + dt.timedelta(days=k) for k in range(0, 1000, 7)]
@@ -65,3 +64,18 @@ def test_hot_customer_many_versions(spark):
             if start <= d:
                 expected = region
         assert got.get(f"o{k}") == expected, (d, got.get(f"o{k}"), expected)
+
+
+def test_listing_is_complete_and_in_byte_order(spark):
+    ids = [f"{p}{i}" for p in ("O", "MKT-", "o", "é") for i in range(2_000)]
+    table = spark.createDataFrame([(i, D(2026, 1, 1), "k", 1, TS) for i in ids], "order_id string, date_key date, customer_key string, revenue_cents long, updated_at timestamp_ntz")
+    found = reports.fact_listing_ordered(table.repartition(16)).collect()
+    expected = sorted(ids, key=str.encode)
+    assert sorted((r.position, r.order_id) for r in found) == list(enumerate(expected, 1))
+
+
+def test_a_null_region_is_one_region(spark):
+    regions = spark.createDataFrame([("A", None, 5), ("B", "North", 7)], "customer_id string, region string, revenue_cents long")
+    current = spark.createDataFrame([("A", "North"), ("B", None)], "customer_id string, region string")
+    found = {r.region: tuple(r)[1:] for r in reports.region_attribution_compare(regions, current).collect()}
+    assert found == {None: (5, 7, 2), "North": (7, 5, -2)}
