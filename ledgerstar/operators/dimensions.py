@@ -5,17 +5,9 @@ A version is valid from its ``valid_from`` up to (not including) the customer's
 ``valid_from``, or open-ended (9999-12-31).  An order belongs to the version valid on its
 order date, not to the customer's current one.
 
-One customer may hold a large share of all history rows and of all orders, so neither the
-interval derivation nor the join may put all of one customer's rows into a single task or
-compare every order of a customer with every version of it:
-
-* Intervals come from a two-level ``lead``: within 32-day buckets of ``valid_from``, then
-  across the (calendar-bounded) list of buckets of the customer.
-* The point-in-time join is an equi-join on ``(customer_id, bin)`` plus the range test.
-  Customers with few versions use one bin; customers with many versions use calendar-month
-  bins (versions are replicated into the months they cover, clamped to the customer's own
-  span), so each order is compared with at most one month of versions and adaptive
-  execution can split a hot customer's orders across tasks.
+One customer may hold a large share of all orders, so the join must not compare every order of
+a customer with every version.  Orders first meet the customer's latest version; only older ones
+go on to the closed versions of their calendar month.
 """
 
 from __future__ import annotations
@@ -184,7 +176,8 @@ def duplicate_history_guard(history: DataFrame, file_changes: DataFrame) -> Data
     through a file.
     """
     incoming = file_changes.select("file_name", "customer_id", "valid_from")
-    stored = history.groupBy("customer_id", "valid_from").agg(F.count(F.lit(1)).alias("_stored"))
+    named = incoming.select("customer_id", "valid_from").distinct()
+    stored = history.join(named, ["customer_id", "valid_from"], "left_semi").groupBy("customer_id", "valid_from").agg(F.count(F.lit(1)).alias("_stored"))
     in_file = incoming.groupBy("file_name", "customer_id", "valid_from").agg(F.count(F.lit(1)).alias("_in_file"))
     combined = in_file.join(stored, ["customer_id", "valid_from"], "left").select(
         "file_name",

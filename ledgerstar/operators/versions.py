@@ -22,8 +22,7 @@ def latest_versions(raw: DataFrame, *, keep_batch_hash: bool = False, columns: l
 
     Written as one aggregate, ``max(struct(updated_at, batch_hash, payload...))`` per
     order: partial aggregation collapses repeated copies and stale versions on the map side,
-    so the shuffle carries at most one row per order and partition, and no window sort is
-    needed.  Identical copies compare equal, so repeats count once.  ``columns`` limits the
+    so the shuffle carries at most one row per order and partition.  Identical copies compare equal, so repeats count once.  ``columns`` limits the
     carried payload, so a report that needs few columns reads only those from the scan.
     """
     carried = [c for c in _STAGING if c not in ("order_id", "updated_at") and (columns is None or c in columns)]
