@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerstar.llm.components import connected_components
@@ -27,6 +27,15 @@ BLOCK = 1 << 15
 #: Up to this many texts that share a sketch are all compared with each other.
 SMALL = 16
 
+#: Sketches that tell apart texts which share passages only, and how many k-mers each samples.
+FINER_SKETCHES, FINER_SAMPLE = 48, 8
+
+#: 64-bit words of parities, which rule out most pairs of texts that only share passages.
+PARITY_WORDS = 16
+
+#: Texts of one sketch that a task compares with all others of that sketch.
+BLOCK_TEXTS = 512
+
 
 def kmers(words: np.ndarray, k: int) -> np.ndarray:
     """Hashes of all runs of ``k`` words, equal ones told apart by their occurrence number."""
@@ -97,8 +106,24 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, threshold: float) -> float:
     return length / (len(a) + len(b) - length)
 
 
+def parities(labelled: np.ndarray) -> np.ndarray:
+    """K-mers counted into ``64 * PARITY_WORDS`` bins, of which only odd or even is kept."""
+    bins = np.bincount((labelled >> np.uint64(20)).astype(np.int64) % (64 * PARITY_WORDS), minlength=64 * PARITY_WORDS)
+    return np.packbits((bins & 1).astype(np.uint8)).view(np.int64)
+
+
+def may_be_near(threshold: float) -> Column:
+    """False only for pairs whose similarity is surely below ``threshold``.
+
+    Each k-mer that just one of two texts holds changes one bin, so the bins that differ are
+    never more than these k-mers.
+    """
+    differ = sum(F.bit_count(F.col("parities")[i].bitwiseXOR(F.col("parities_end")[i])) for i in range(PARITY_WORDS))
+    return differ <= (1 - threshold) / (1 + threshold) * (F.col("n") + F.col("n_end")) + 1e-6
+
+
 def sketch_texts(texts: DataFrame, k: int, sketches: int, sample: int, seed: int) -> DataFrame:
-    """``id``, ``n`` k-mers, two hashes of all words, and the ``sketches`` of every text."""
+    """``id``, ``n`` k-mers, two hashes of all words, ``sketches`` and ``parities`` of every text."""
     seeds = np.random.default_rng(seed).integers(0, 1 << 63, sketches, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,11 +133,11 @@ def sketch_texts(texts: DataFrame, k: int, sketches: int, sample: int, seed: int
             whole = np.array([_digest(words[a:b]) for a, b in zip(starts, starts[1:])], dtype=np.int64).reshape(-1, 2)
             values = [sketch(x, seeds, sample).view(np.int64) if len(x) else [] for x in own]
             yield pa.record_batch(
-                [batch.column("id"), pa.array([len(x) for x in own], pa.int64()), pa.array(whole[:, 0]), pa.array(whole[:, 1]), pa.array(values, pa.list_(pa.int64()))],
-                ["id", "n", "w1", "w2", "sketches"],
+                [batch.column("id"), pa.array([len(x) for x in own], pa.int64()), pa.array(whole[:, 0]), pa.array(whole[:, 1]), pa.array(values, pa.list_(pa.int64())), pa.array([parities(x) for x in own], pa.list_(pa.int64()))],
+                ["id", "n", "w1", "w2", "sketches", "parities"],
             )
 
-    return texts.mapInArrow(run, "id long, n long, w1 long, w2 long, sketches array<long>")
+    return texts.mapInArrow(run, "id long, n long, w1 long, w2 long, sketches array<long>, parities array<long>")
 
 
 def _digest(words: np.ndarray) -> tuple[int, int]:
@@ -141,6 +166,33 @@ def verified(pairs: DataFrame, texts: DataFrame, k: int, threshold: float) -> Da
     return both.mapInArrow(run, "a long, b long")
 
 
+def groups_so_far(texts: DataFrame, groups: DataFrame) -> DataFrame:
+    """``texts`` with the ``component`` of each ``first``; one without links is its own."""
+    found = groups.select(F.col("id").alias("first"), "component")
+    return texts.join(found, "first", "left").withColumn("component", F.coalesce("component", "first"))
+
+
+def mixed(members: DataFrame) -> DataFrame:
+    """Those members whose sketch is shared by texts of several components, and its ``size``."""
+    value = members.groupBy("which", "value").agg(F.count("*").alias("size"), F.min("component").alias("_low"), F.max("component").alias("_high"))
+    return members.join(value.where("_low < _high").drop("_low", "_high"), ["which", "value"])
+
+
+def pairs_between_components(members: DataFrame, threshold: float) -> DataFrame:
+    """Pairs ``first``, ``end`` that share a sketch but no component, and may reach the threshold.
+
+    Each sketch's texts are split into blocks, so that one task compares a block with the rest.
+    """
+    blocks = F.ceil(F.col("size") / BLOCK_TEXTS).cast("int")
+    left = members.withColumn("block", F.pmod(F.xxhash64("first"), blocks).cast("int"))
+    right = members.select(
+        "which", "value", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"),
+        F.col("first").alias("end"), F.col("n").alias("n_end"), F.col("parities").alias("parities_end"), F.col("component").alias("other"),
+    )
+    near = left.join(right, ["which", "value", "block"]).where("component < other").where(may_be_near(threshold))
+    return near.select("first", "n", "end", "n_end")
+
+
 def near_duplicate_groups(
     spark: SparkSession,
     docs: DataFrame,
@@ -156,15 +208,21 @@ def near_duplicate_groups(
 
     Groups are joined by links between documents of which at least ``threshold`` of all their
     runs of ``k`` words match in order; ``kept`` marks one document of each group.  Texts with
-    equal words are one text from the start.  Up to ``SMALL`` texts that share a sketch are all
-    compared; of more, each is compared with the one of the smallest id and the one of the
-    largest, so work grows with the number of texts however many are alike.  Two texts at exactly the threshold share one of 16 sketches
-    with a probability of 0.99998.  A text of fewer than ``k`` words is a single run.
+    equal words are one text from the start.
+
+    Up to ``SMALL`` texts that share a sketch are all compared; of more, each is first compared
+    with the one of the smallest id and the one of the largest, which joins thousands of copies
+    with little work.  Texts that share such a sketch and are still in different groups get
+    finer sketches, and all that share one of those are compared across groups, but for pairs
+    that a bound on their differing runs rules out.  Two texts at
+    exactly the threshold share one of 16 sketches, and one of the finer ones, with a
+    probability of 0.9999 each.  A text of fewer than ``k`` words is a single run.
+
     Null, empty and wordless texts belong to no group but their own.  Ids are unique integers.
     Other columns are ignored.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    known = materialize(spark, sketch_texts(texts, k, sketches, sample, seed), "sketches")
+    known = materialize(spark, sketch_texts(texts, k, sketches, sample, seed).drop("parities"), "sketches")
     copies = known.where("n > 0").groupBy("w1", "w2", "n").agg(F.min("id").alias("first"), F.first("sketches").alias("sketches"))
     copies = materialize(spark, copies, "distinct-texts")
     shared = copies.select("first", "n", F.posexplode("sketches").alias("which", "value"))
@@ -180,15 +238,29 @@ def near_duplicate_groups(
     large = shared.where(F.col("size") > SMALL)
     sizes = copies.select(F.col("first").alias("end"), F.col("n").alias("n_end"))
     to_ends = large.select("first", "n", F.explode(F.array("low", "high")).alias("end")).distinct().join(sizes, "end")
-    pairs = (
-        small.join(others, ["which", "value"]).where("first < end").select("first", "n", "end", "n_end")
-        .unionByName(to_ends.where("first != end"))
-        .where(F.least("n", "n_end") >= threshold * F.greatest("n", "n_end"))
-        .select(F.least("first", "end").alias("a"), F.greatest("first", "end").alias("b"))
-        .distinct()
+
+    def links(candidates: DataFrame) -> DataFrame:
+        pairs = (
+            candidates.where(F.least("n", "n_end") >= threshold * F.greatest("n", "n_end"))
+            .select(F.least("first", "end").alias("a"), F.greatest("first", "end").alias("b"))
+            .distinct()
+        )
+        return verified(materialize(spark, pairs, "pairs"), texts, k, threshold)
+
+    near = small.join(others, ["which", "value"]).where("first < end").select("first", "n", "end", "n_end")
+    groups = connected_components(spark, links(near.unionByName(to_ends.where("first != end"))))
+
+    apart = mixed(groups_so_far(large.select("which", "value", "first"), groups)).select("first", "component").distinct()
+    apart = materialize(spark, apart, "apart")
+    again = texts.join(apart.select(F.col("first").alias("id")), "id", "left_semi")
+    finer = sketch_texts(again, k, FINER_SKETCHES, FINER_SAMPLE, seed + 1).select(
+        F.col("id").alias("first"), "n", "parities", F.posexplode("sketches").alias("which", "value")
     )
-    links = verified(materialize(spark, pairs, "pairs"), texts, k, threshold)
-    groups = connected_components(spark, links).select(F.col("id").alias("first"), "component")
+    finer = materialize(spark, mixed(finer.join(apart, "first")), "finer-sketches")
+    joined = groups.select(F.col("id").alias("a"), F.col("component").alias("b"))
+    groups = connected_components(spark, joined.unionByName(links(pairs_between_components(finer, threshold))))
+
+    groups = groups.select(F.col("id").alias("first"), "component")
     member = known.join(copies.select("w1", "w2", "n", "first"), ["w1", "w2", "n"], "left").join(groups, "first", "left")
     group = F.coalesce("component", "first", "id")
     return member.select(F.col("id").alias(id_col), group.alias("group_id"), (group == F.col("id")).alias("kept"))

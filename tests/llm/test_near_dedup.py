@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from itertools import combinations
 
+from ledgerstar.llm import near_dedup
 from ledgerstar.llm.components import connected_components
 from ledgerstar.llm.near_dedup import near_duplicate_groups
 
@@ -48,6 +49,23 @@ def test_groups_equal_comparing_all_pairs(spark, rows):
     assert all(r.kept == (r.doc_id == r.group_id) for r in found)
 
 
+def test_copies_among_many_pages_of_one_template(spark, rows, monkeypatch):
+    monkeypatch.setattr(near_dedup, "SMALL", 1)  # every shared sketch counts as one of many texts
+    draw = random.Random(3)
+    template = [f"t{i}" for i in range(400)]
+    texts = []
+    for page in range(40):  # pages are 0.74 alike, a page and its copy over 0.8
+        own = [f"p{page}x{i}" for i in range(70)]
+        texts += [template + own, template + own[:45] + [f"q{page}x{i}" for i in range(25)]]
+    draw.shuffle(texts)
+    of = [set(zip(*(t[i:] for i in range(5)))) for t in texts]
+    alike = [(a, b) for a, b in combinations(range(len(texts)), 2) if len(of[a] & of[b]) >= 0.8 * len(of[a] | of[b])]
+    assert len(alike) == 40
+    docs = rows("doc_id long, text string", *((i, " ".join(t)) for i, t in enumerate(texts)))
+    found = {r.doc_id: r.group_id for r in near_duplicate_groups(spark, docs).collect()}
+    assert found == smallest(range(len(texts)), alike)
+
+
 def test_same_runs_in_another_order_are_no_copy(spark, rows):
     parts = [" ".join(f"{c}{i}" for i in range(40)) for c in "abcdef"]
     docs = rows("doc_id long, text string", (1, " ".join(parts)), (2, " ".join(reversed(parts))), (3, " ".join(parts) + " end"))
