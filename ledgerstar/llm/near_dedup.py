@@ -253,12 +253,11 @@ def near_duplicate_groups(
     apart = mixed(groups_so_far(large.select("which", "value", "first"), groups)).select("first", "component").distinct()
     apart = materialize(spark, apart, "apart")
     again = texts.join(apart.select(F.col("first").alias("id")), "id", "left_semi")
-    finer = sketch_texts(again, k, FINER_SKETCHES, FINER_SAMPLE, seed + 1).select(
-        F.col("id").alias("first"), "n", "parities", F.posexplode("sketches").alias("which", "value")
-    )
-    finer = materialize(spark, mixed(finer.join(apart, "first")), "finer-sketches")
+    finer = sketch_texts(again, k, FINER_SKETCHES, FINER_SAMPLE, seed + 1).withColumnRenamed("id", "first")
+    finer = materialize(spark, finer.join(apart, "first"), "finer-sketches")  # read twice, made once
+    finer = mixed(finer.select("first", "n", "parities", "component", F.posexplode("sketches").alias("which", "value")))
     joined = groups.select(F.col("id").alias("a"), F.col("component").alias("b"))
-    groups = connected_components(spark, joined.unionByName(links(pairs_between_components(finer, threshold))))
+    groups = connected_components(spark, joined.unionByName(links(pairs_between_components(materialize(spark, finer, "shared-finer-sketches"), threshold))))
 
     groups = groups.select(F.col("id").alias("first"), "component")
     member = known.join(copies.select("w1", "w2", "n", "first"), ["w1", "w2", "n"], "left").join(groups, "first", "left")

@@ -4,7 +4,6 @@ import random
 from collections import Counter
 from itertools import combinations
 
-from ledgerstar.llm import near_dedup
 from ledgerstar.llm.components import connected_components
 from ledgerstar.llm.near_dedup import near_duplicate_groups
 
@@ -49,8 +48,7 @@ def test_groups_equal_comparing_all_pairs(spark, rows):
     assert all(r.kept == (r.doc_id == r.group_id) for r in found)
 
 
-def test_copies_among_many_pages_of_one_template(spark, rows, monkeypatch):
-    monkeypatch.setattr(near_dedup, "SMALL", 1)  # every shared sketch counts as one of many texts
+def test_copies_among_many_pages_of_one_template(spark, rows):
     draw = random.Random(3)
     template = [f"t{i}" for i in range(400)]
     texts = []
@@ -62,8 +60,8 @@ def test_copies_among_many_pages_of_one_template(spark, rows, monkeypatch):
     alike = [(a, b) for a, b in combinations(range(len(texts)), 2) if len(of[a] & of[b]) >= 0.8 * len(of[a] | of[b])]
     assert len(alike) == 40
     docs = rows("doc_id long, text string", *((i, " ".join(t)) for i, t in enumerate(texts)))
-    found = {r.doc_id: r.group_id for r in near_duplicate_groups(spark, docs).collect()}
-    assert found == smallest(range(len(texts)), alike)
+    few = near_duplicate_groups(spark, docs, sketches=4, sample=1)  # many copies share only what all pages share
+    assert {r.doc_id: r.group_id for r in few.collect()} == smallest(range(len(texts)), alike)
 
 
 def test_same_runs_in_another_order_are_no_copy(spark, rows):
