@@ -6,18 +6,26 @@ header's column order (names matched ignoring case) joined by commas.  The batch
 hex SHA-256 of the sales bytes, one zero byte, and the change bytes (empty without a change
 file).  File names play no part.
 
-SHA-256 is sequential over its input, so one file's text is assembled in one task; a file
-is the unit of delivery and its size does not grow with the warehouse.  Files are hashed in
-parallel, one group per distinct (file, header, line end).
+SHA-256 takes bytes in order, so one task works through a delivery, one batch of lines after the
+other: its memory does not grow with the files.  Deliveries are hashed side by side.
 """
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
+from itertools import groupby
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerstar import schemas
 
+#: Order of the parts of a delivery's bytes.
+SALES, SEPARATOR, CHANGES = 0, 1, 2
+
+
 def _line_end(col: Column) -> Column:
     return F.when(col == "CRLF", F.lit("\r\n")).when(col == "LF", F.lit("\n"))
 
@@ -33,76 +41,48 @@ def _data_line(header: Column, fields: list[str]) -> Column:
     return F.array_join(values, ",")
 
 
-def _file_texts(lines: DataFrame, files: DataFrame, fields: list[str]) -> DataFrame:
-    """Full text of each (file, header, line end): header + LE + each line + LE."""
-    keyed = lines.join(files, "file_name")
-    with_text = keyed.select(
-        "file_name", "header", "line_end", "line_no", _data_line(F.col("header"), fields).alias("_text")
-    )
-    body = with_text.groupBy("file_name", "header", "line_end").agg(
-        F.array_sort(F.collect_list(F.struct("line_no", "_text"))).alias("_lines")
-    )
-    body = body.select(
-        "file_name",
-        "header",
-        "line_end",
-        F.array_join(F.transform("_lines", lambda x: F.concat(x["_text"], _line_end(F.col("line_end")))), "").alias("_body"),
+def _file_bytes(deliveries: DataFrame, kind: str, part: int, lines: DataFrame, fields: list[str]) -> DataFrame:
+    """The header and the lines of every delivery's file of one kind, each with its line end."""
+    files = deliveries.where(F.col(f"{kind}_header").isNotNull()).select(
+        "delivery_id",
+        F.lit(part).alias("part"),
+        F.col(f"{kind}_file").alias("file_name"),
+        F.col(f"{kind}_header").alias("header"),
+        _line_end(F.col(f"{kind}_line_end")).alias("end"),
     )
-    texts = files.join(body, ["file_name", "header", "line_end"], "left")
-    return texts.select(
-        "file_name",
-        "header",
-        "line_end",
-        F.when(
-            F.col("header").isNotNull(),
-            F.concat(F.col("header"), _line_end(F.col("line_end")), F.coalesce(F.col("_body"), F.lit(""))),
-        )
-        .otherwise(F.lit(""))
-        .alias("text"),
+    head = files.withColumns({"at": F.lit(1), "text": F.col("header")})
+    body = files.join(lines, "file_name").withColumns({"at": F.col("line_no"), "text": _data_line(F.col("header"), fields)})
+    columns = ["delivery_id", "part", "file_name", "at", F.concat("text", "end").cast("binary").alias("data")]
+    return head.select(columns).unionByName(body.select(columns))
+
+
+def delivered_bytes(deliveries: DataFrame, order_feed: DataFrame, change_feed: DataFrame) -> DataFrame:
+    """All ``data`` of each delivery, line by line, in the order of ``part`` and ``at``."""
+    between = deliveries.select(
+        "delivery_id", F.lit(SEPARATOR).alias("part"), F.lit(None).cast("string").alias("file_name"), F.lit(0).alias("at"), F.unhex(F.lit("00")).alias("data")
     )
+    sales = _file_bytes(deliveries, "sales", SALES, order_feed, schemas.SALES_FIELDS)
+    return sales.unionByName(between).unionByName(_file_bytes(deliveries, "changes", CHANGES, change_feed, schemas.CHANGE_FIELDS))
+
+
+def _running_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    pieces = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+    for delivery, own in groupby(pieces, key=lambda row: row[0]):
+        sha = hashlib.sha256()
+        for _, data in own:
+            sha.update(data)
+        yield pa.record_batch([pa.array([delivery], pa.int64()), pa.array([sha.hexdigest()])], ["delivery_id", "batch_hash"])
+
+
+def digest(pieces: DataFrame) -> DataFrame:
+    """``delivery_id`` and ``batch_hash``, the digest of its ``data`` in the order of ``part`` and ``at``."""
+    ordered = pieces.repartition("delivery_id").sortWithinPartitions("delivery_id", "part", "at", "data")
+    return ordered.select("delivery_id", "data").mapInArrow(_running_digests, "delivery_id long, batch_hash string")
 
 
 def batch_fingerprint(deliveries: DataFrame, order_feed: DataFrame, change_feed: DataFrame) -> DataFrame:
     """One row per delivery: its batch_hash."""
-    sales_files = deliveries.select(
-        F.col("sales_file").alias("file_name"), F.col("sales_header").alias("header"), F.col("sales_line_end").alias("line_end")
-    ).distinct()
-    change_files = (
-        deliveries.filter(F.col("changes_file").isNotNull())
-        .select(
-            F.col("changes_file").alias("file_name"),
-            F.col("changes_header").alias("header"),
-            F.col("changes_line_end").alias("line_end"),
-        )
-        .distinct()
-    )
-    sales_text = _file_texts(order_feed, sales_files, schemas.SALES_FIELDS)
-    change_text = _file_texts(change_feed, change_files, schemas.CHANGE_FIELDS)
-    s = sales_text.select(
-        F.col("file_name").alias("_sf"), F.col("header").alias("_sh"), F.col("line_end").alias("_sl"), F.col("text").alias("_st")
-    )
-    c = change_text.select(
-        F.col("file_name").alias("_cf"), F.col("header").alias("_ch"), F.col("line_end").alias("_cl"), F.col("text").alias("_ct")
-    )
-    joined = deliveries.join(
-        s,
-        (F.col("sales_file") == F.col("_sf"))
-        & F.col("sales_header").eqNullSafe(F.col("_sh"))
-        & F.col("sales_line_end").eqNullSafe(F.col("_sl")),
-        "left",
-    ).join(
-        c,
-        (F.col("changes_file") == F.col("_cf"))
-        & F.col("changes_header").eqNullSafe(F.col("_ch"))
-        & F.col("changes_line_end").eqNullSafe(F.col("_cl")),
-        "left",
-    )
-    payload = F.concat(
-        F.encode(F.coalesce(F.col("_st"), F.lit("")), "UTF-8"),
-        F.unhex(F.lit("00")),
-        F.encode(F.coalesce(F.col("_ct"), F.lit("")), "UTF-8"),
-    )
-    return joined.select("delivery_id", F.sha2(payload, 256).alias("batch_hash"))
+    return digest(delivered_bytes(deliveries, order_feed, change_feed))
 
 
 def replay_detection(deliveries: DataFrame, fingerprints: DataFrame, batch_ledger: DataFrame) -> DataFrame:
