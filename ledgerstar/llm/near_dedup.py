@@ -9,6 +9,7 @@ aligned within a band, and count as near duplicates if enough of their k-mers ma
 
 from __future__ import annotations
 
+import math
 from bisect import bisect_left
 from collections.abc import Iterator
 
@@ -27,6 +28,13 @@ BLOCK = 1 << 15
 #: Up to this many texts that share a sketch are all compared with each other.
 SMALL = 16
 
+#: Texts of fewer k-mers are found through their rarest ones, as a finer sketch would take in
+#: most of such a text and so miss a copy with one more word.
+SHORT = 40
+
+#: Counters of k-mers, from which the rarest of a text are chosen.
+COUNTERS = 1 << 18
+
 #: Sketches that tell apart texts which share passages only, and how many k-mers each samples.
 FINER_SKETCHES, FINER_SAMPLE = 48, 8
 
@@ -140,6 +148,63 @@ def sketch_texts(texts: DataFrame, k: int, sketches: int, sample: int, seed: int
     return texts.mapInArrow(run, "id long, n long, w1 long, w2 long, sketches array<long>, parities array<long>")
 
 
+def least_shared(n: int, other: int, threshold: float) -> int:
+    """K-mers that texts of ``n`` and ``other`` ones share at least if they are near duplicates."""
+    return math.ceil(threshold / (1 + threshold) * (n + other) - 1e-6)
+
+
+def count_kmers(spark: SparkSession, texts: DataFrame, k: int) -> np.ndarray:
+    """How many k-mers of all ``texts`` fall to each of ``COUNTERS`` counters."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNTERS, np.int64)
+        for batch in steps(batches, "text"):
+            words, starts = word_hashes(batch.column("text"))
+            for a, b in zip(starts, starts[1:]):
+                total[(kmers(words[a:b], k) % np.uint64(COUNTERS)).astype(np.int64)] += 1
+        used = np.flatnonzero(total)
+        yield pa.record_batch([pa.array(used), pa.array(total[used])], ["counter", "n"])
+
+    found = texts.mapInArrow(run, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(COUNTERS, np.int64)
+    counts[found["counter"].to_numpy()] = found["n"].to_numpy()
+    return counts
+
+
+def rarest_kmers(spark: SparkSession, texts: DataFrame, k: int, threshold: float) -> DataFrame:
+    """``id``, ``n``, ``parities`` and the rarest k-mers of texts, ``as_shorter`` and ``as_longer``.
+
+    If two texts must share ``s`` k-mers, and all k-mers are put in one order, the first
+    ``n - s + 1`` of each have one in common.  Each k-mer is hashed with the length of the
+    shorter text, as ``s`` depends on it.  So any two near duplicates of which the shorter has
+    fewer than ``SHORT`` k-mers share a value, one ``as_shorter`` and the other ``as_longer``.
+    The order decides only how many other texts share one; with rare k-mers first, few do.
+    """
+    counts = spark.sparkContext.broadcast(count_kmers(spark, texts, k))
+
+    def values(ordered: np.ndarray, other: int, shorter: int) -> np.ndarray:
+        first = ordered[: max(len(ordered) - least_shared(len(ordered), other, threshold) + 1, 0)]
+        return mix(first + np.uint64(shorter) * np.uint64(0x9E3779B97F4A7C15 >> 8)).view(np.int64)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in steps(batches, "text"):
+            words, starts = word_hashes(batch.column("text"))
+            own = [kmers(words[a:b], k) for a, b in zip(starts, starts[1:])]
+            shorter, longer = [], []
+            for x in own:
+                n = len(x)
+                x = x[np.lexsort((x, counts.value[(x % np.uint64(COUNTERS)).astype(np.int64)]))]
+                shorter.append(values(x, n, n) if n < SHORT else [])
+                lengths = range(math.ceil(threshold * n - 1e-6), min(n, SHORT - 1) + 1)
+                longer.append(np.concatenate([np.empty(0, np.int64), *(values(x, m, m) for m in lengths)]))
+            yield pa.record_batch(
+                [batch.column("id"), pa.array([len(x) for x in own], pa.int64()), pa.array([parities(x) for x in own], pa.list_(pa.int64())), pa.array(shorter, pa.list_(pa.int64())), pa.array(longer, pa.list_(pa.int64()))],
+                ["id", "n", "parities", "as_shorter", "as_longer"],
+            )
+
+    return texts.mapInArrow(run, "id long, n long, parities array<long>, as_shorter array<long>, as_longer array<long>")
+
+
 def _digest(words: np.ndarray) -> tuple[int, int]:
     place = np.arange(1, len(words) + 1, dtype=np.uint64)
     return tuple(int(mix(words ^ mix(place * np.uint64(s))).sum(dtype=np.uint64).view(np.int64)) for s in (3, 5))
@@ -173,23 +238,25 @@ def groups_so_far(texts: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def mixed(members: DataFrame) -> DataFrame:
-    """Those members whose sketch is shared by texts of several components, and its ``size``."""
+    """Those members whose value is shared by texts of several components, and its ``size``."""
     value = members.groupBy("which", "value").agg(F.count("*").alias("size"), F.min("component").alias("_low"), F.max("component").alias("_high"))
     return members.join(value.where("_low < _high").drop("_low", "_high"), ["which", "value"])
 
 
 def pairs_between_components(members: DataFrame, threshold: float) -> DataFrame:
-    """Pairs ``first``, ``end`` that share a sketch but no component, and may reach the threshold.
+    """Pairs ``first``, ``end`` that share a value but no component, and may reach the threshold.
 
-    Each sketch's texts are split into blocks, so that one task compares a block with the rest.
+    Members marked ``longer`` meet those marked ``shorter`` that have no more k-mers.  Each
+    value's texts are split into blocks, so that one task compares a block with the rest.
     """
     blocks = F.ceil(F.col("size") / BLOCK_TEXTS).cast("int")
-    left = members.withColumn("block", F.pmod(F.xxhash64("first"), blocks).cast("int"))
-    right = members.select(
+    left = members.where("longer").withColumn("block", F.pmod(F.xxhash64("first"), blocks).cast("int"))
+    right = members.where("shorter").select(
         "which", "value", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"),
         F.col("first").alias("end"), F.col("n").alias("n_end"), F.col("parities").alias("parities_end"), F.col("component").alias("other"),
     )
-    near = left.join(right, ["which", "value", "block"]).where("component < other").where(may_be_near(threshold))
+    once = "component != other and (n > n_end or n = n_end and component < other)"
+    near = left.join(right, ["which", "value", "block"]).where(once).where(may_be_near(threshold))
     return near.select("first", "n", "end", "n_end")
 
 
@@ -214,9 +281,10 @@ def near_duplicate_groups(
     with the one of the smallest id and the one of the largest, which joins thousands of copies
     with little work.  Texts that share such a sketch and are still in different groups get
     finer sketches, and all that share one of those are compared across groups, but for pairs
-    that a bound on their differing runs rules out.  Two texts at
-    exactly the threshold share one of 16 sketches, and one of the finer ones, with a
-    probability of 0.9999 each.  A text of fewer than ``k`` words is a single run.
+    that a bound on their differing runs rules out.  Where the shorter text has fewer than
+    ``SHORT`` runs, shared rare runs take the place of the finer sketches and miss no pair.
+    Two texts at exactly the threshold share one of 16 sketches with a probability of 0.9999,
+    and one of the finer ones with 0.999.  A text of fewer than ``k`` words is a single run.
 
     Null, empty and wordless texts belong to no group but their own.  Ids are unique integers.
     Other columns are ignored.
@@ -250,14 +318,25 @@ def near_duplicate_groups(
     near = small.join(others, ["which", "value"]).where("first < end").select("first", "n", "end", "n_end")
     groups = connected_components(spark, links(near.unionByName(to_ends.where("first != end"))))
 
-    apart = mixed(groups_so_far(large.select("which", "value", "first"), groups)).select("first", "component").distinct()
+    apart = mixed(groups_so_far(large.select("which", "value", "first", "n"), groups)).select("first", "n", "component").distinct()
     apart = materialize(spark, apart, "apart")
-    again = texts.join(apart.select(F.col("first").alias("id")), "id", "left_semi")
-    finer = sketch_texts(again, k, FINER_SKETCHES, FINER_SAMPLE, seed + 1).withColumnRenamed("id", "first")
-    finer = materialize(spark, finer.join(apart, "first"), "finer-sketches")  # read twice, made once
-    finer = mixed(finer.select("first", "n", "parities", "component", F.posexplode("sketches").alias("which", "value")))
+    again = texts.join(apart.select(F.col("first").alias("id"), "n"), "id")
+    components = apart.select(F.col("first").alias("id"), "component")
+    # Stored, as they are read twice.
+    long = sketch_texts(again.where(F.col("n") >= SHORT).drop("n"), k, FINER_SKETCHES, FINER_SAMPLE, seed + 1)
+    long = materialize(spark, long.join(components, "id"), "finer-sketches")
+    short = materialize(spark, again.where(F.col("n") * threshold < SHORT).drop("n"), "short-texts")
+    short = materialize(spark, rarest_kmers(spark, short, k, threshold).join(components, "id"), "rarest-kmers")
+
+    def spread(some: DataFrame, values: Column, shorter: bool, longer: bool) -> DataFrame:
+        own = some.select(F.col("id").alias("first"), "n", "parities", "component", values)
+        return own.withColumns({"shorter": F.lit(shorter), "longer": F.lit(longer)})
+
+    by_kmers = spread(short, F.explode("as_shorter").alias("value"), True, False).unionByName(spread(short, F.explode("as_longer").alias("value"), False, True))
+    by_sketch = spread(long, F.posexplode("sketches").alias("which", "value"), True, True)
+    finer = materialize(spark, mixed(by_sketch.unionByName(by_kmers.withColumn("which", F.lit(-1)))), "shared-finer-values")
     joined = groups.select(F.col("id").alias("a"), F.col("component").alias("b"))
-    groups = connected_components(spark, joined.unionByName(links(pairs_between_components(materialize(spark, finer, "shared-finer-sketches"), threshold))))
+    groups = connected_components(spark, joined.unionByName(links(pairs_between_components(finer, threshold))))
 
     groups = groups.select(F.col("id").alias("first"), "component")
     member = known.join(copies.select("w1", "w2", "n", "first"), ["w1", "w2", "n"], "left").join(groups, "first", "left")

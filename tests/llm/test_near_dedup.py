@@ -64,6 +64,25 @@ def test_copies_among_many_pages_of_one_template(spark, rows):
     assert {r.doc_id: r.group_id for r in few.collect()} == smallest(range(len(texts)), alike)
 
 
+def test_short_text_and_many_copies_with_one_more_word(spark, rows):
+    base = "a b c d e f g h i j k"
+    docs = [(i, base if i == 100 else f"{base} more{i}") for i in range(201)]  # only the base is near to each
+    found = near_duplicate_groups(spark, rows("doc_id long, text string", *docs)).collect()
+    assert {r.group_id for r in found} == {0}
+
+
+def test_short_texts_of_many_lengths_equal_comparing_all_pairs(spark, rows):
+    draw = random.Random(5)
+    line = [f"t{i}" for i in range(60)]
+    texts = [line[: draw.randrange(8, 56)] + [f"own{i}x{j}" for j in range(draw.randrange(9))] for i in range(300)]
+    of = [runs(t) for t in texts]
+    similar = lambda a, b: (m := (a & b).total()) and m / (a.total() + b.total() - m) >= 0.8
+    expected = smallest(range(len(texts)), [(a, b) for a, b in combinations(range(len(texts)), 2) if similar(of[a], of[b])])
+    docs = rows("doc_id long, text string", *((i, " ".join(t)) for i, t in enumerate(texts)))
+    assert {r.doc_id: r.group_id for r in near_duplicate_groups(spark, docs).collect()} == expected
+    assert len(set(expected.values())) > 10
+
+
 def test_same_runs_in_another_order_are_no_copy(spark, rows):
     parts = [" ".join(f"{c}{i}" for i in range(40)) for c in "abcdef"]
     docs = rows("doc_id long, text string", (1, " ".join(parts)), (2, " ".join(reversed(parts))), (3, " ".join(parts) + " end"))
