@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerstar.llm.decontamination import find_benchmark_passages
 from ledgerstar.llm.embedding_dedup import near_vector_groups
+from ledgerstar.llm.labelled_urls import labelled_urls
 from ledgerstar.llm.license_scan import scan_licenses
 from ledgerstar.llm.line_dedup import remove_shared_lines
 from ledgerstar.llm.mixing import mix_sources
@@ -57,7 +58,7 @@ def license_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 def url_filter(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block every crawled page by its address."""
-    return filter_urls(spark, read(spark, folder, "pages"), URL_RULES)
+    return filter_urls(spark, read(spark, folder, "pages"), URL_RULES, labelled_urls(spark))
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

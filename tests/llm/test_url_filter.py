@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+from ledgerstar.llm.jobs import url_filter
+from ledgerstar.llm.labelled_urls import BAD_HOSTS, CLEAN_HOSTS
 from ledgerstar.llm.url_filter import filter_urls
 
 RULES = [("net/", "block"), ("example.net/en/", "allow"), ("org/fr/", "allow")]
@@ -41,3 +43,15 @@ def test_model_learns_from_labelled_urls(spark, rows):
 def test_nothing_labelled_allows(spark, rows):
     assert judged(spark, rows, ["http://a.com/", None])[0].verdict == "allow"
     assert judged(spark, rows, []) == {}
+
+
+def test_job_tells_bad_names_from_clean_ones_where_no_rule_fits(spark, rows, tmp_path):
+    # Names made up for the test; none is in the labelled table.
+    bad = ["casino-palace", "sunny-bets", "discount-pills", "adult-zone", "spam-factory", "ads-delivery"]
+    clean = ["gardening-club", "old-library", "physics-forum", "tionble", "village-school", "rivertown"]
+    assert not {*bad, *clean} & {*BAD_HOSTS, *CLEAN_HOSTS}
+    urls = [f"https://{sub}{name}.example.{end}" for name in bad + clean for sub, end in (("", "com/en/77"), ("m.", "com/fr/8.html"), ("www.", "org/es/9"))]
+    rows("page_id long, url string", *enumerate(urls)).write.parquet(f"{tmp_path}/pages.parquet")
+    found = {r.page_id: r for r in url_filter(spark, str(tmp_path)).collect()}
+    assert all(r.rule is None for r in found.values())
+    assert [found[i].verdict for i in range(len(urls))] == ["block"] * 18 + ["allow"] * 18
