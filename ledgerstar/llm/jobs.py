@@ -15,6 +15,7 @@ from ledgerstar.llm.license_scan import scan_licenses
 from ledgerstar.llm.line_dedup import remove_shared_lines
 from ledgerstar.llm.mixing import mix_sources
 from ledgerstar.llm.near_dedup import near_duplicate_groups
+from ledgerstar.llm.quality import score_quality, train as train_quality
 from ledgerstar.llm.substring_dedup import remove_repeated_text
 from ledgerstar.llm.toxicity import held_out, score_toxicity, train
 from ledgerstar.llm.url_filter import filter_urls
@@ -23,6 +24,9 @@ from ledgerstar.llm.warc import archive_folder, read_archives, write_archives
 #: Documents that score at least this count as toxic.
 TOXIC_SCORE = 0.7
 
+#: Documents that score at least this count as good.
+GOOD_SCORE = 0.5
+
 #: Addresses that are settled without the model.
 URL_RULES = (
     ("net/", "block"),
@@ -89,6 +93,15 @@ def toxicity(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document; a third of the documents is kept from training."""
+    docs = read(spark, folder, "documents")
+    trees = train_quality(docs, read(spark, folder, "labels").where(~held_out()))
+    return score_quality(docs, trees).select(
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted")
+    )
+
+
 def shared_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the boilerplate lines that many sources share."""
     return remove_shared_lines(spark, read(spark, folder, "documents"))
