@@ -58,22 +58,3 @@ def fact_customer_join(facts: DataFrame, dim_customer: DataFrame) -> DataFrame:
         F.col("date_key").alias("order_date"),
         "revenue_cents",
     )
-
-
-def restated_orders(staging: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
-    """Current orders that resolve under both dimensions to versions with different keys."""
-    old = point_in_time(staging.select("order_id", "customer_id", "order_date"), before).select(
-        "order_id",
-        "customer_id",
-        "order_date",
-        F.col("customer_key").alias("old_customer_key"),
-        F.col("region").alias("old_region"),
-    )
-    new = point_in_time(staging.select("order_id", "customer_id", "order_date"), after).select(
-        "order_id", F.col("customer_key").alias("new_customer_key"), F.col("region").alias("new_region")
-    )
-    return (
-        old.join(new, "order_id")
-        .filter(F.col("old_customer_key") != F.col("new_customer_key"))
-        .select("order_id", "customer_id", "order_date", "old_customer_key", "new_customer_key", "old_region", "new_region")
-    )

@@ -2,103 +2,200 @@
 
 ``load_deliveries`` is the main entry point.  Deliveries are validated and fingerprinted in
 one parallel pass; their checks against the starting state (stored conflicts, repeated
-history keys) are also computed once for all of them.  Deliveries are then taken one at a
-time in arrival order, because each is judged against the state the earlier ones left:
-only the checks that depend on batches committed earlier in the same run, and the quality
-gate (committed measures plus the delivery's deltas over its affected orders), run per
-delivery.  A delivery that passes is staged under its hash and published by one ledger row.
+history keys) are also computed once for all of them.  Deliveries are then judged in arrival
+order, each against the state the earlier ones left, by the few orders it can touch.  One that
+passes writes its lines and the orders it changed, and becomes visible with the decision on it.
+
+A decision is stored no later than the next change to the warehouse.  So a load that stopped
+goes on as if it had not: decided deliveries are not judged again, and the first undecided one
+finds the state in which it would have been judged.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerstar import schemas
-from ledgerstar.operators import candidates, dimensions, quality, reports
-from ledgerstar.operators.candidates import Base
-from ledgerstar.operators.facts import fact_customer_join, facts_from
-from ledgerstar.operators.versions import latest_versions
-from ledgerstar.plans.candidates import (
-    Intake,
-    delivery_load_alone,
-    duplicate_history_deliveries,
-    stored_conflict_deliveries,
-)
+from ledgerstar.operators import dimensions, merge, quality, reports
+from ledgerstar.operators.facts import fact_customer_join
+from ledgerstar.plans.candidates import Intake, delivery_load_alone, duplicate_history_deliveries, stored_conflict_deliveries
 from ledgerstar.session import checkpoint_root, materialize, scratch_path
-from ledgerstar.sources.tables import read_feeds, read_state
+from ledgerstar.sources.tables import Feeds, WarehouseState, read_feeds, read_state
 from ledgerstar.sources.warehouse import Warehouse
 
-_MEASURES = [
-    "staging_rows",
-    "staging_revenue",
-    "missing_customer",
-    "missing_product",
-    "missing_store",
-    "fact_rows",
-    "fact_revenue",
-    "duplicate_fact",
-]
-
-
-def open_warehouse(spark: SparkSession, folder: str, root: str | None = None) -> Warehouse:
-    """A warehouse whose starting state is the stored tables in ``folder``; new writes go
-    under ``root`` (a fresh location in the shared scratch folder by default).  The first
-    open writes the starting fact and current-version snapshots (commit 0)."""
-    wh = Warehouse(spark, root or scratch_path(spark, "warehouse"), read_state(spark, folder))
+
+def open_warehouse(spark: SparkSession, folder: str | None = None, root: str | None = None) -> Warehouse:
+    """The warehouse at ``root`` (by default a fresh place in the shared scratch folder).
+
+    It starts from the stored tables in ``folder``; without one, from the seeds stored at ``root``
+    by :func:`seed_dimensions`.  Opening it first creates its tables and stores the starting orders."""
+    root = root or scratch_path(spark, "warehouse")
+    if folder is None:
+        seeds = seed_location(spark, root)
+        if seeds is None:
+            raise ValueError("store the seeds first, or name a folder with stored tables")
+        read = lambda name: spark.read.schema(schemas.TABLE_SCHEMAS[name]).parquet(f"{seeds}/{name}")
+        nothing = {n: spark.createDataFrame([], schemas.TABLE_SCHEMAS[n]) for n in ("order_history", "batch_ledger")}
+        state = WarehouseState(**nothing, **{n: read(n) for n in ("customer_history", "dim_product", "dim_store")})
+    else:
+        state = read_state(spark, folder)
+    wh = Warehouse(spark, root, state)
     if not wh.is_open():
-        state = wh.initial
-        staging = latest_versions(state.raw_sales, keep_batch_hash=True)
-        wh.write_snapshot("staging", 0, staging)
-        dim = dimensions.scd2_customer_dimension(state.customer_history)
-        wh.write_snapshot("facts", 0, facts_from(wh.snapshot("staging", 0).drop("batch_hash"), dim))
-        wh.mark_open()
+        wh.create_tables()
+        wh.write_snapshot(merge.current_orders(state.raw_sales, state.customer_history, state.dim_product, state.dim_store), 0)
     return wh
 
 
-def _customer_versions(wh: Warehouse) -> DataFrame:
-    """Customer versions of the current state, written once; re-derived only after a commit
-    that changed customer history."""
-    return materialize(wh.spark, dimensions.scd2_customer_dimension(wh.state().customer_history), "customer-versions")
+def _by_delivery(spark: SparkSession, rows: DataFrame, key: str, purpose: str) -> Callable[[list[int]], DataFrame]:
+    """Store rows by delivery, and return how to read those of some deliveries that have any."""
+    path = scratch_path(spark, purpose)
+    rows.repartitionByRange("delivery_id", key).write.partitionBy("delivery_id").parquet(path)
 
+    def read(ids: list[int]) -> DataFrame:
+        if not ids:
+            return spark.createDataFrame([], rows.schema)
+        return spark.read.option("basePath", path).schema(rows.schema).parquet(*[f"{path}/delivery_id={i}" for i in ids])
 
-def _base(wh: Warehouse, dim: DataFrame | None = None) -> Base:
-    state = wh.state()
-    if dim is None:
-        dim = _customer_versions(wh)
-    return Base(
-        staging=wh.snapshot("staging"),
-        history=state.customer_history,
-        dim_customer=dim,
-        facts=wh.snapshot("facts"),
-        dim_product=state.dim_product,
-        dim_store=state.dim_store,
+    return read
+
+
+def _disputed(spark: SparkSession, rows: DataFrame, key: list[str], value: list[str]) -> DataFrame:
+    """Keys that several deliveries give, with different values unless ``value`` is empty."""
+    what = F.struct(*value) if value else F.col("delivery_id")
+    several = rows.groupBy(*key).agg(F.min(what).alias("_least"), F.max(what).alias("_most")).where("_least != _most").select(key)
+    return materialize(spark, rows.join(several, key, "left_semi").select("delivery_id", *key, F.struct(F.lit(0), *value).alias("value")).distinct(), "disputed")
+
+
+def _clashes(disputed: DataFrame, key: list[str], differ: bool, delivery: int, loaded: list[int]) -> bool:
+    own = disputed.where(F.col("delivery_id") == delivery).select(*key, F.col("value").alias("own"))
+    theirs = disputed.where(F.col("delivery_id").isin(loaded))
+    return not own.join(theirs, key).where(F.col("own") != F.col("value") if differ else F.lit(True)).isEmpty()
+
+
+def load_feeds(wh: Warehouse, feeds: Feeds, waves: Callable[[Intake], DataFrame] | None = None, again: DataFrame | None = None) -> DataFrame:
+    """Decide on every delivery of ``feeds`` that has no decision yet, and on those in ``again``.
+
+    Returns an outcome for each delivery (delivery_id, batch_hash, status, reason, rows): what was
+    decided now or earlier, except that one loaded earlier is a replay now.  ``waves`` may give a
+    ``wave`` to each delivery; those of a wave are judged side by side."""
+    spark, before = wh.spark, wh.latest_decisions()
+    known = before if again is None else before.join(again, "delivery_id", "left_anti")
+    todo = feeds.deliveries.join(known, "delivery_id", "left_anti")
+    first = wh.last_decision() + 1
+    files = lambda kind: todo.select(F.col(f"{kind}_file").alias("file_name"))
+    own = Feeds(todo, feeds.order_feed.join(files("sales"), "file_name", "left_semi"), feeds.change_feed.join(files("changes"), "file_name", "left_semi"))
+    if not todo.isEmpty():
+        _load(wh, Intake(spark, own), first, waves)
+    loaded_before = (F.col("seq") < first) & (F.col("status") == "loaded")
+    return (
+        wh.latest_decisions()
+        .join(feeds.deliveries.select("delivery_id"), "delivery_id", "left_semi")
+        .select(
+            "delivery_id",
+            "batch_hash",
+            F.when(loaded_before, "replayed").otherwise(F.col("status")).alias("status"),
+            "reason",
+            F.when(loaded_before, 0).otherwise(F.col("rows")).alias("rows"),
+        )
     )
 
 
-def _checks(m: dict) -> dict[str, int]:
-    return {
-        "missing_customer": int(m["missing_customer"]),
-        "missing_product": int(m["missing_product"]),
-        "missing_store": int(m["missing_store"]),
-        "fact_count": abs(int(m["staging_rows"]) - int(m["fact_rows"])),
-        "revenue_reconciliation": abs(int(m["staging_revenue"]) - int(m["fact_revenue"])),
-        "duplicate_fact": int(m["duplicate_fact"]),
+def _load(wh: Warehouse, intake: Intake, seq: int, waves: Callable[[Intake], DataFrame] | None) -> None:
+    spark, start, summary = wh.spark, wh.state(), intake.summary
+    considered = intake.passing_scans.select("delivery_id")
+    lines_all = intake.lines.join(considered, "delivery_id", "left_semi")
+    changes_all = materialize(spark, intake.changes.join(considered, "delivery_id", "left_semi"), "changes")
+    versions, keys = ["order_id", "updated_at"], ["customer_id", "valid_from"]
+    disputed_versions = _disputed(spark, lines_all, versions, schemas.PAYLOAD_FIELDS)
+    disputed_keys = _disputed(spark, changes_all, keys, [])
+    marks = {
+        "_replay": summary.join(start.batch_ledger.select("batch_hash"), "batch_hash", "left_semi").select("delivery_id"),
+        "_conflict": stored_conflict_deliveries(lines_all, start.raw_sales),
+        "_duplicate": duplicate_history_deliveries(changes_all, start.customer_history),
+        "_disputed_version": disputed_versions.select("delivery_id").distinct(),
+        "_disputed_key": disputed_keys.select("delivery_id").distinct(),
+        "_changes": changes_all.select("delivery_id").distinct(),
     }
+    flagged = reduce(lambda d, m: d.join(m[1].withColumn(m[0], F.lit(True)), "delivery_id", "left"), marks.items(), summary)
+    flagged = flagged.withColumn("wave", F.monotonically_increasing_id()) if waves is None else flagged.join(waves(intake), "delivery_id", "left").fillna(1, "wave")
+    # The delivery list: one row for each delivered pair of files.
+    plan = flagged.orderBy("arrived_at", "delivery_id").collect()
+    groups: dict[int, list[Row]] = {}
+    for d in plan:
+        groups.setdefault(d.wave, []).append(d)
+    lines_of = _by_delivery(spark, lines_all, "order_id", "lines-by-delivery")
+    changes_of = _by_delivery(spark, changes_all, "customer_id", "changes-by-delivery")
+
+    missing = merge.missing_counts(wh.orders()).first().asDict()
+    history = start.customer_history
+    loaded, hashes, pending = [], set(), []  # by this call; earlier ones are in the starting state
+
+    def decide(d: Row, status: str, reason: str | None = None, place: str | None = None, changed: int = 0) -> None:
+        nonlocal seq
+        pending.append(
+            {"seq": seq, "delivery_id": d.delivery_id, "batch_hash": d.batch_hash, "status": status, "reason": reason}
+            | {"rows": d.lines if status == "loaded" else 0, "source_name": d.sales_file, "place": place, "changed_orders": changed, "wave": d.wave if waves else None}
+        )
+        seq += 1
 
+    def stands_against(d: Row) -> str | None:
+        if d._conflict or (d._disputed_version and loaded and _clashes(disputed_versions, versions, True, d.delivery_id, loaded)):
+            return "stored_conflict"
+        if d._duplicate or (d._disputed_key and loaded and _clashes(disputed_keys, keys, False, d.delivery_id, loaded)):
+            return "duplicate_history"
+        return None
 
-def load_deliveries(
-    spark: SparkSession,
-    folder: str,
-    root: str | None = None,
-    only: list[int] | None = None,
-) -> tuple[Warehouse, DataFrame]:
-    """Load every delivery (or the ``only`` ones) in arrival order, each all-or-nothing;
-    return the warehouse and one outcome row per delivery (delivery_id, batch_hash, status,
-    reason, rows).
+    for wave in sorted(groups) if waves else groups:
+        passing = []
+        for d in groups[wave]:
+            if d.sales_reason or d.change_reason:
+                decide(d, "rejected", d.sales_reason or d.change_reason)
+            elif d._replay or d.batch_hash in hashes:
+                decide(d, "replayed")
+            elif reason := stands_against(d):
+                decide(d, "rejected", reason)
+            else:
+                passing.append(d)
+        if not passing:
+            continue
+        lines = lambda ds: lines_of([d.delivery_id for d in ds if d.lines])
+        changes = lambda ds: changes_of([d.delivery_id for d in ds if d._changes])
+        touched = merge.touched_orders(wh.orders(), history, lines(passing), changes(passing), start.dim_product, start.dim_store)
+        touched = materialize(spark, touched, "touched-orders")
+        deltas = {r.delivery_id: r for r in merge.missing_deltas(touched).collect()}
+        # Facts are rows of current orders, so their number and revenue differ only by orders that lack a customer version.
+        fails = lambda d: any(n + (deltas[d.delivery_id][name] if d.delivery_id in deltas else 0) for name, n in missing.items())
+        good = [d for d in passing if not fails(d)]
+        for d in passing:
+            if d not in good:
+                decide(d, "rejected", "quality_gate")
+        if good:
+            place, ids = wh.new_place(), [d.delivery_id for d in good]
+            some_changes = any(d._changes for d in good)
+            orders = merge.changed_only(touched.where(F.col("delivery_id").isin(ids)))
+            changed = wh.store_batch(place, lines(good), changes(good) if some_changes else None, orders)
+            for d in good:
+                decide(d, "loaded", None, place, changed if d is good[0] else 0)
+            wh.decide(pending, place, changed)
+            pending.clear()
+            missing = {name: n + sum(deltas[i][name] for i in ids if i in deltas) for name, n in missing.items()}
+            loaded += ids
+            hashes |= {d.batch_hash for d in good}
+            if some_changes:
+                history = wh.state().customer_history
+            wh.snapshot_if_due()
+    wh.decide(pending)
+
+
+def load_deliveries(spark: SparkSession, folder: str, root: str | None = None, only: list[int] | None = None) -> tuple[Warehouse, DataFrame]:
+    """Load every delivery in ``folder`` (or the ``only`` ones) in arrival order, each all-or-nothing;
+    return the warehouse and one outcome row per delivery.
 
     Deliveries are judged against the warehouse as it stands, so loading them in several
     calls gives the same outcomes and facts as loading them in one.  A call after a stop goes
@@ -106,82 +203,19 @@ def load_deliveries(
     wh = open_warehouse(spark, folder, root)
     feeds = read_feeds(spark, folder)
     if only is not None:
-        feeds = type(feeds)(feeds.deliveries.filter(F.col("delivery_id").isin(only)), feeds.order_feed, feeds.change_feed)
-    intake = Intake(spark, feeds)
-    start = wh.state()
-    summary = intake.summary
-    considered = intake.passing_scans.select("delivery_id")
-    lines_all = intake.lines.join(considered, "delivery_id", "left_semi")
-    changes_all = intake.changes.join(considered, "delivery_id", "left_semi")
-    flagged = (
-        summary.join(start.batch_ledger.select("batch_hash").withColumn("_started", F.lit(True)), "batch_hash", "left")
-        .join(stored_conflict_deliveries(lines_all, start.raw_sales).withColumn("_conflict", F.lit(True)), "delivery_id", "left")
-        .join(duplicate_history_deliveries(changes_all, start.customer_history).withColumn("_dup", F.lit(True)), "delivery_id", "left")
-    )
-    # The delivery list: one row per delivered file pair, the unit the loop iterates over.
-    plan = flagged.orderBy("arrived_at", "delivery_id").collect()
-    committed: set[str] = set()  # by this call, as is the next; earlier ones are in the state
-    run_loaded: list[int] = []
+        feeds = Feeds(feeds.deliveries.filter(F.col("delivery_id").isin(only)), feeds.order_feed, feeds.change_feed)
+    return wh, load_feeds(wh, feeds)
 
-    dim = _customer_versions(wh)
-    base_row = candidates.base_measures(_base(wh, dim)).first().asDict()
-    measures = {k: int(base_row[k]) for k in _MEASURES}
-    outcomes = []
-    for d in plan:
-        did, h = int(d["delivery_id"]), d["batch_hash"]
 
-        def out(status: str, reason: str | None, rows: int = 0) -> None:
-            outcomes.append((did, h, status, reason, rows))
+def delivery_load(spark: SparkSession, folder: str, delivery_id: int | None = None, root: str | None = None) -> DataFrame:
+    """Load one delivery into the warehouse at ``root``, all-or-nothing, and return its outcome.
+
+    By default it is the first in arrival order."""
+    return load_deliveries(spark, folder, root, only=[delivery_id or _first_delivery(spark, folder)])[1]
 
-        if d["sales_reason"] is not None:
-            out("rejected", d["sales_reason"])
-            continue
-        if d["change_reason"] is not None:
-            out("rejected", d["change_reason"])
-            continue
-        if d["_started"] or h in committed:
-            out("replayed", None)
-            continue
-        lines = lines_all.filter(F.col("delivery_id") == did)
-        changes = changes_all.filter(F.col("delivery_id") == did)
-        earlier_lines = lines_all.filter(F.col("delivery_id").isin(run_loaded)).drop("delivery_id")
-        earlier_changes = changes_all.filter(F.col("delivery_id").isin(run_loaded)).drop("delivery_id")
-        if d["_conflict"] or (run_loaded and stored_conflict_deliveries(lines, earlier_lines).count() > 0):
-            out("rejected", "stored_conflict")
-            continue
-        if d["_dup"] or (
-            run_loaded
-            and duplicate_history_deliveries(changes, earlier_changes.select("customer_id", "valid_from")).count() > 0
-        ):
-            out("rejected", "duplicate_history")
-            continue
-        base = _base(wh, dim)
-        ev = candidates.Candidates(
-            materialize(spark, candidates.evaluate(base, lines, changes).rows, f"candidate-{did}")
-        )
-        delta = ev.deltas.first()
-        candidate = dict(measures)
-        if delta is not None:
-            for k in _MEASURES:
-                candidate[k] += int(delta[f"d_{k}"])
-        if any(_checks(candidate).values()):
-            out("rejected", "quality_gate")
-            continue
-        seq = wh.last_commit() + 1
-        wh.write_batch(h, lines, changes)
-        new_versions = ev.versions()
-        staging = base.staging.join(new_versions.select("order_id"), "order_id", "left_anti").unionByName(new_versions)
-        wh.write_snapshot("staging", seq, staging)
-        wh.write_snapshot("facts", seq, candidates.merged_facts(base, ev.new_facts, did))
-        wh.publish(seq, h, d["sales_file"], int(d["lines"]), did)
-        committed.add(h)
-        run_loaded.append(did)
-        if d["changes_file"] is not None:
-            dim = _customer_versions(wh)
-        measures = candidate
-        out("loaded", None, int(d["lines"]))
-    result = spark.createDataFrame(outcomes, schemas.LOAD_OUTCOME)
-    return wh, wh.write_outcomes(result)
+
+def _first_delivery(spark: SparkSession, folder: str) -> int:
+    return read_feeds(spark, folder).deliveries.orderBy("arrived_at", "delivery_id").first()["delivery_id"]
 
 
 def load_all_deliveries(spark: SparkSession, folder: str) -> DataFrame:
@@ -191,19 +225,18 @@ def load_all_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_restart(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Go on with a load that stopped: rows of batches that were written but never committed
-    are ignored, and deliveries without a ledger row are loaded, as if nothing had happened.
+    are ignored, and deliveries without a decision are judged, as if nothing had happened.
 
     ``root`` is the stopped load's warehouse; without it, only the stored tables hold traces
     of a stopped load."""
     return load_deliveries(spark, folder, root)[1]
 
 
-def final_model(wh: Warehouse):
+def final_model(wh: Warehouse) -> tuple[WarehouseState, DataFrame, DataFrame, DataFrame]:
+    """The stored state, current orders, customer versions and facts of a warehouse."""
     state = wh.state()
-    facts = wh.snapshot("facts")
-    staging = wh.snapshot("staging").drop("batch_hash")
-    dim = dimensions.scd2_customer_dimension(state.customer_history)
-    return state, staging, dim, facts
+    staging = wh.orders().select(schemas.STAGING_SALES.fieldNames())
+    return state, staging, dimensions.scd2_customer_dimension(state.customer_history), wh.facts()
 
 
 def run_report_of(spark: SparkSession, wh: Warehouse, outcomes: DataFrame, order: DataFrame) -> DataFrame:
@@ -265,8 +298,8 @@ def run_report_of(spark: SparkSession, wh: Warehouse, outcomes: DataFrame, order
         .join(regional.withColumn("_k", k), "_k")
         .select("batches", "fact_rows", "revenue_cents", "quality", "regional_sales")
     )
-    path = wh._path("run_report")
-    report.coalesce(1).write.mode("overwrite").json(path)
+    document = F.to_json(F.struct(*report.columns), {"ignoreNullFields": "false"})  # a null region stays named
+    report.select(document).coalesce(1).write.text(f"{wh.root}/run_reports/{uuid.uuid4().hex}")
     return report
 
 
@@ -284,7 +317,7 @@ def run_evidence_append(spark: SparkSession, folder: str, evidence_table: str |
     wh, outcomes = load_deliveries(spark, folder)
     report = run_report_of(spark, wh, outcomes, read_feeds(spark, folder).deliveries)
     evidence = report.select(
-        F.localtimestamp().alias("verified_at"),
+        F.convert_timezone(None, F.lit("UTC"), F.localtimestamp()).alias("verified_at"),
         F.parse_json(F.to_json(F.struct(*report.columns), {"ignoreNullFields": "false"})).alias("report"),
     )
     path = evidence_table or f"{checkpoint_root(spark)}/ledgerstar/run_evidence"
@@ -294,46 +327,18 @@ def run_evidence_append(spark: SparkSession, folder: str, evidence_table: str |
 
 def state_diff(spark: SparkSession, folder: str, delivery_id: int | None = None) -> DataFrame:
     """Counts and fact rows before and after loading one delivery (the first in arrival
-    order by default); a replayed or rejected delivery leaves every item unchanged."""
-    feeds = read_feeds(spark, folder)
-    if delivery_id is None:
-        delivery_id = int(feeds.deliveries.orderBy("arrived_at", "delivery_id").first()["delivery_id"])
-    start = read_state(spark, folder)
-    wh, _ = load_deliveries(spark, folder, only=[delivery_id])
-    before_facts = wh.snapshot("facts", 0)
-    after = wh.state()
-    after_facts = wh.snapshot("facts")
-
-    def counts(st) -> DataFrame:
-        return quality.table_counts(st.raw_sales, st.customer_history, st.batch_ledger)
-
-    b = counts(start).withColumnRenamed("rows", "before_value")
-    a = counts(after).withColumnRenamed("rows", "after_value")
-    tables = b.join(a, "table_name").withColumnRenamed("table_name", "item")
-    facts_row = (
-        before_facts.agg(F.count(F.lit(1)).alias("before_value"))
-        .withColumn("_k", F.lit(1))
-        .join(after_facts.agg(F.count(F.lit(1)).alias("after_value")).withColumn("_k", F.lit(1)), "_k")
-        .select(F.lit("facts").alias("item"), "before_value", "after_value")
-    )
-    gone = before_facts.exceptAll(after_facts).agg(F.count(F.lit(1)).alias("before_value"))
-    new = after_facts.exceptAll(before_facts).agg(F.count(F.lit(1)).alias("after_value"))
-    differing = (
-        gone.withColumn("_k", F.lit(1))
-        .join(new.withColumn("_k", F.lit(1)), "_k")
-        .select(F.lit("fact_rows_differing").alias("item"), "before_value", "after_value")
-    )
-    allrows = tables.unionByName(facts_row).unionByName(differing)
-    return allrows.select(
-        "item",
-        F.col("before_value").cast("bigint").alias("before_value"),
-        F.col("after_value").cast("bigint").alias("after_value"),
-        F.when(
-            F.col("item") == "fact_rows_differing", (F.col("before_value") == 0) & (F.col("after_value") == 0)
-        )
-        .otherwise(F.col("before_value") == F.col("after_value"))
-        .alias("unchanged"),
-    )
+    order by default); a replayed or rejected delivery leaves every item unchanged.
+
+    The warehouse keeps what a delivery changed, so the fact tables are not compared."""
+    wh, _ = load_deliveries(spark, folder, only=[delivery_id or _first_delivery(spark, folder)])
+    counts = lambda state: quality.table_counts(state.raw_sales, state.customer_history, state.batch_ledger)
+    tables = counts(wh.initial).withColumnRenamed("rows", "before_value").join(counts(wh.state()).withColumnRenamed("rows", "after_value"), "table_name")
+    changed = wh.order_changes().agg(F.count_if(F.col("change") != "new").alias("gone"), F.count("change").alias("written"))
+    facts = wh.facts(0).agg(F.count("*").alias("n")).join(changed)  # one row each
+    items = tables.unionByName(facts.select(F.lit("facts").alias("table_name"), F.col("n").alias("before_value"), (F.col("n") + F.col("written") - F.col("gone")).alias("after_value")))
+    items = items.unionByName(changed.select(F.lit("fact_rows_differing").alias("table_name"), F.col("gone").alias("before_value"), F.col("written").alias("after_value")))
+    same = F.when(F.col("table_name") == "fact_rows_differing", F.col("after_value") == 0).otherwise(F.col("before_value") == F.col("after_value"))
+    return items.select(F.col("table_name").alias("item"), F.col("before_value").cast("bigint"), F.col("after_value").cast("bigint"), same.alias("unchanged"))
 
 
 def _first_passing(spark: SparkSession, folder: str, condition: str) -> int | None:
@@ -343,48 +348,33 @@ def _first_passing(spark: SparkSession, folder: str, condition: str) -> int | No
     return None if row is None else int(row["delivery_id"])
 
 
+def _append(spark: SparkSession, folder: str, delivery_id: int | None, condition: str, table: str) -> DataFrame:
+    """A stored table with the rows of one delivery, written to a place of their own.
+
+    The delivery is by default the first in arrival order that meets ``condition``.  A batch that the
+    ledger names was appended when it was loaded, and adds nothing."""
+    intake, state = Intake(spark, read_feeds(spark, folder)), read_state(spark, folder)
+    wh = Warehouse(spark, scratch_path(spark, "warehouse"), state)
+    stored, rows = {"raw_sales": (state.raw_sales, intake.lines), "customer_changes": (state.customer_history, intake.changes)}[table]
+    chosen = intake.summary.where(condition if delivery_id is None else F.col("delivery_id") == delivery_id)
+    d = chosen.orderBy("arrived_at", "delivery_id").first()
+    if d is None or not state.batch_ledger.where(F.col("batch_hash") == d.batch_hash).isEmpty():
+        return stored
+    place = wh.new_place()
+    wh.write(rows.where(F.col("delivery_id") == d.delivery_id).select(stored.columns), table, place)
+    return stored.unionByName(spark.read.schema(stored.schema).parquet(f"{wh.root}/{table}/place={place}"))
+
+
 def raw_sales_append(spark: SparkSession, folder: str, delivery_id: int | None = None) -> DataFrame:
-    """Raw sales after appending one delivery's lines under its batch hash (the first
-    delivery, in arrival order, whose sales file passes its scan, by default).  Appending
-    the same batch again rewrites the same partition, so rows are never added twice."""
-    intake = Intake(spark, read_feeds(spark, folder))
-    if delivery_id is None:
-        row = intake.summary.filter("sales_reason IS NULL").orderBy("arrived_at", "delivery_id").first()
-        delivery_id = None if row is None else int(row["delivery_id"])
-    wh = Warehouse(spark, scratch_path(spark, "warehouse"), read_state(spark, folder))
-    committed = wh.initial.raw_sales
-    if delivery_id is None:
-        return committed
-    d = intake.summary.filter(F.col("delivery_id") == delivery_id).first()
-    lines = intake.lines.filter(F.col("delivery_id") == delivery_id)
-    empty_changes = spark.createDataFrame([], schemas.CUSTOMER_HISTORY)
-    wh.write_batch(d["batch_hash"], lines, empty_changes)
-    appended = spark.read.schema(schemas.STAGING_SALES).parquet(wh._path("raw_sales", f"batch_hash={d['batch_hash']}"))
-    return committed.unionByName(appended.withColumn("batch_hash", F.lit(d["batch_hash"])))
+    """Raw sales after appending one delivery's lines under its batch hash (by default the first
+    delivery, in arrival order, whose sales file passes its scan).  A batch is never added twice."""
+    return _append(spark, folder, delivery_id, "sales_reason IS NULL", "raw_sales")
 
 
 def customer_history_append(spark: SparkSession, folder: str, delivery_id: int | None = None) -> DataFrame:
-    """Customer history after appending one delivery's change records (the first delivery
-    with a valid change file, by default); a repeated append rewrites the same partition."""
-    intake = Intake(spark, read_feeds(spark, folder))
-    if delivery_id is None:
-        row = (
-            intake.summary.filter("changes_file IS NOT NULL AND change_reason IS NULL")
-            .orderBy("arrived_at", "delivery_id")
-            .first()
-        )
-        delivery_id = None if row is None else int(row["delivery_id"])
-    wh = Warehouse(spark, scratch_path(spark, "warehouse"), read_state(spark, folder))
-    if delivery_id is None:
-        return wh.initial.customer_history
-    d = intake.summary.filter(F.col("delivery_id") == delivery_id).first()
-    changes = intake.changes.filter(F.col("delivery_id") == delivery_id)
-    no_rows = intake.lines.filter(F.lit(False))
-    wh.write_batch(d["batch_hash"], no_rows, changes)
-    appended = spark.read.schema(schemas.CUSTOMER_HISTORY).parquet(
-        wh._path("customer_changes", f"batch_hash={d['batch_hash']}")
-    )
-    return wh.initial.customer_history.unionByName(appended)
+    """Customer history after appending one delivery's change records (by default the first
+    delivery with a valid change file).  A batch is never added twice."""
+    return _append(spark, folder, delivery_id, "changes_file IS NOT NULL AND change_reason IS NULL", "customer_changes")
 
 
 def batch_ledger_append(spark: SparkSession, folder: str, delivery_id: int | None = None) -> DataFrame:
@@ -393,13 +383,10 @@ def batch_ledger_append(spark: SparkSession, folder: str, delivery_id: int | Non
     if delivery_id is None:
         delivery_id = _first_passing(spark, folder, "status = 'loaded'")
     wh = Warehouse(spark, scratch_path(spark, "warehouse"), read_state(spark, folder))
-    if delivery_id is not None:
-        intake = Intake(spark, read_feeds(spark, folder))
-        d = intake.summary.filter(F.col("delivery_id") == delivery_id).first()
-        recorded = wh.ledger().filter(F.col("batch_hash") == d["batch_hash"]).limit(1).count() > 0
-        if not recorded:
-            wh.publish(wh.last_commit() + 1, d["batch_hash"], d["sales_file"], int(d["lines"]))
-    return wh.ledger().select(*schemas.BATCH_LEDGER.fieldNames())
+    d = Intake(spark, read_feeds(spark, folder)).summary.filter(F.col("delivery_id") == delivery_id).first()
+    if d is not None and wh.ledger().where(F.col("batch_hash") == d.batch_hash).isEmpty():
+        wh.decide([{"seq": 1, "delivery_id": delivery_id, "batch_hash": d.batch_hash, "status": "loaded", "reason": None, "rows": d.lines, "source_name": d.sales_file, "place": None, "changed_orders": 0, "wave": None}])
+    return wh.ledger()
 
 
 def seed_dimensions(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -439,9 +426,7 @@ def seed_location(spark: SparkSession, root: str) -> str | None:
 def warehouse_relations(wh: Warehouse) -> dict[str, DataFrame]:
     """Every relation of the layered warehouse over the stored state; derived ones are
     lazy views, so an empty warehouse still answers every query (with no rows)."""
-    state = wh.state()
-    staging = wh.snapshot("staging").drop("batch_hash")
-    dim = dimensions.scd2_customer_dimension(state.customer_history)
+    state, staging, dim, facts = final_model(wh)
     return {
         "raw.batches": state.batch_ledger,
         "raw.sales": state.raw_sales,
@@ -451,7 +436,7 @@ def warehouse_relations(wh: Warehouse) -> dict[str, DataFrame]:
         "marts.dim_date": dimensions.dim_date(staging),
         "marts.dim_product": state.dim_product,
         "marts.dim_store": state.dim_store,
-        "marts.fact_sales": wh.snapshot("facts"),
+        "marts.fact_sales": facts,
     }
 
 

@@ -114,6 +114,26 @@ LOAD_OUTCOME = T.StructType(
     ]
 )
 
+# A current order as the warehouse stores it: its version, what it resolves to, and whether its
+# product and store are known.  Its fact follows from this row alone.
+ORDER_STATE = T.StructType(
+    RAW_SALES.fields
+    + [T.StructField("customer_key", S), T.StructField("known_product", T.BooleanType()), T.StructField("known_store", T.BooleanType())]
+)
+# An order that a delivery changed: the row after it, and before it (null for a new order).
+# ``change`` tells what happened to its fact; null if only the batch that carries it is another.
+ORDER_CHANGE = T.StructType(
+    [T.StructField("delivery_id", T.LongType()), T.StructField("change", S)] + ORDER_STATE.fields + [T.StructField("old", ORDER_STATE)]
+)
+
+# A decision on a delivery.  ``place`` holds what the delivery wrote, if it was loaded; ``wave`` is
+# null unless it was judged side by side with others.
+DECISION = T.StructType(
+    [T.StructField("seq", T.LongType())]
+    + LOAD_OUTCOME.fields
+    + [T.StructField("source_name", S), T.StructField("place", S), T.StructField("changed_orders", T.LongType()), T.StructField("wave", T.IntegerType())]
+)
+
 TABLE_SCHEMAS = {
     "order_history": RAW_SALES,
     "customer_history": CUSTOMER_HISTORY,

@@ -16,7 +16,8 @@ from ledgerstar import schemas
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<folder>/<name>.parquet`` with its fixed schema."""
-    return spark.read.schema(schemas.TABLE_SCHEMAS[name]).parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    schema = schemas.TABLE_SCHEMAS[name.removeprefix("branch_")]
+    return spark.read.schema(schema).parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
 def read_or_empty(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -67,12 +68,9 @@ def read_state(spark: SparkSession, folder: str) -> WarehouseState:
     )
 
 
-def read_feeds(spark: SparkSession, folder: str) -> Feeds:
-    return Feeds(
-        deliveries=read_table(spark, folder, "deliveries"),
-        order_feed=read_table(spark, folder, "order_feed"),
-        change_feed=read_table(spark, folder, "change_feed"),
-    )
+def read_feeds(spark: SparkSession, folder: str, prefix: str = "") -> Feeds:
+    """The feeds in ``folder``; ``prefix`` is ``branch_`` for the deliveries of branches."""
+    return Feeds(*[read_table(spark, folder, f"{prefix}{name}") for name in ("deliveries", "order_feed", "change_feed")])
 
 
 def committed_rows(order_history: DataFrame, batch_ledger: DataFrame) -> DataFrame:

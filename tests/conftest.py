@@ -25,3 +25,21 @@ def spark():
 @pytest.fixture(scope="session")
 def data_root():
     return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def feed(spark, tmp_path_factory):
+    """A folder with made-up stored tables and deliveries."""
+    from made_feed import write_feed
+
+    folder = tmp_path_factory.mktemp("feed")
+    write_feed(spark, folder)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def loaded(spark, feed):
+    """The warehouse and outcomes of loading the whole feed in one call."""
+    from ledgerstar.plans import loading
+
+    return loading.load_deliveries(spark, feed)

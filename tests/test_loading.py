@@ -2,23 +2,21 @@
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 import shutil
 
-import pyarrow.parquet as pq
 import pytest
 
-from ledgerstar import schemas
 from ledgerstar.operators import dimensions, facts, quality, versions
 from ledgerstar.plans import candidates, loading, streams
 from ledgerstar.session import scratch_path
 from ledgerstar.sources.warehouse import Warehouse
+from made_feed import store
 
 
 def _final_checks(wh):
     st = wh.state()
-    stored = wh.snapshot("facts")
+    stored = wh.facts()
     rebuilt = facts.fact_rebuild(st.raw_sales, st.customer_history)
     assert stored.exceptAll(rebuilt).count() == 0
     assert rebuilt.exceptAll(stored).count() == 0
@@ -39,8 +37,7 @@ def test_load_all_then_rerun(spark, data_root):
     # Running again on its own result reports every loaded delivery as replayed.
     _, again = loading.load_deliveries(spark, folder, root)
     second = {r.delivery_id: r for r in again.collect()}
-    for d in loaded:
-        assert second[d].status == "replayed"
+    assert {d: (r.status, r.reason) for d, r in second.items()} == {d: ("replayed", None) if d in loaded else (r.status, r.reason) for d, r in first.items()}
     assert wh.state().batch_ledger.count() == wh.initial.batch_ledger.count() + len(loaded)
 
 
@@ -48,82 +45,32 @@ class Stopped(Exception):
     pass
 
 
-@pytest.mark.parametrize("step", ["write_batch", "write_snapshot", "publish"])
-def test_restart_equals_uninterrupted(spark, feed, loaded, monkeypatch, step):
-    """A load that stops right after, or for publish right before, a write goes on as if nothing happened."""
+# Writes by number: tables created, starting orders, their log entry; then for each loaded delivery
+# its lines, changes if any, changed orders, and decision.
+@pytest.mark.parametrize("writes", [5, 7, 8, 12])
+def test_restart_equals_uninterrupted(spark, feed, loaded, monkeypatch, writes):
+    """A load that stops right after a write goes on as if nothing happened."""
     plain, expected = loaded
-    root, write = scratch_path(spark, "test-warehouse"), getattr(Warehouse, step)
+    root, write, left = scratch_path(spark, "test-warehouse"), Warehouse.write, [writes]
 
     def stopping(wh, *args):
-        if step != "publish":
-            write(wh, *args)
-        raise Stopped
+        write(wh, *args)
+        left[0] -= 1
+        if not left[0]:
+            raise Stopped
 
-    monkeypatch.setattr(Warehouse, step, stopping)
+    monkeypatch.setattr(Warehouse, "write", stopping)
     with pytest.raises(Stopped):
         loading.load_deliveries(spark, feed, root)
     monkeypatch.undo()
+    before = {r.delivery_id for r in Warehouse(spark, root, plain.initial).decisions().where("status = 'loaded'").collect()}
     resumed = loading.load_restart(spark, feed, root)
-    assert sorted(resumed.collect()) == sorted(expected.collect())
+    replayed = lambda r: (r.delivery_id, r.batch_hash, "replayed", None, 0) if r.delivery_id in before else tuple(r)
+    assert sorted(map(tuple, resumed.collect())) == sorted(map(replayed, expected.collect()))
     wh = loading.open_warehouse(spark, feed, root)
-    assert sorted(wh.snapshot("facts").collect()) == sorted(plain.snapshot("facts").collect())
+    assert sorted(wh.facts().collect()) == sorted(plain.facts().collect())
     assert wh.state().raw_sales.count() == plain.state().raw_sales.count()
-
-
-D, T = dt.date, dt.datetime
-
-
-@pytest.fixture(scope="module")
-def loaded(spark, feed):
-    """The warehouse and outcomes of loading the whole feed in one call."""
-    return loading.load_deliveries(spark, feed)
-
-
-@pytest.fixture(scope="module")
-def feed(spark, tmp_path_factory):
-    """Made-up stored tables and six deliveries, of which each outcome follows from its file name."""
-    hashes = ["a" * 64, "b" * 64]
-    folder = tmp_path_factory.mktemp("feed")
-    tables = {
-        "dim_product": [("P1", "Toys")],
-        "dim_store": [("S1", "Main street")],
-        "customer_history": [("C1", "North", D(2024, 1, 1)), ("C2", "South", D(2024, 1, 1))],
-        "order_history": [
-            ("O1", D(2024, 2, 1), "C1", "P1", "S1", 1, 100, T(2024, 2, 1), hashes[0]),
-            ("O8", D(2024, 2, 1), "C1", "P1", "S1", 1, 100, T(2024, 2, 1), hashes[1]),  # never committed
-        ],
-        "batch_ledger": [(hashes[0], "first.csv", 1)],
-    }
-    line = lambda order, quantity, customer="C1", product="P1", store="S1", stamp="2026-07-01T10:00:00": (
-        order, "2026-06-01", customer, product, store, str(quantity), "100", stamp
-    )
-    files = {
-        "new.csv": [line("O2", 1), line("O1", 5)],
-        "conflict.csv": [line("O2", 2)],
-        "again.csv": [line("O2", 1), line("O1", 5)],
-        "unknown_product.csv": [line("O3", 1, product="P9")],
-        "unknown_store.csv": [line("O3", 1, store="S9")],
-        "unknown_customer.csv": [line("O3", 1, customer="C9")],
-        "moved.csv": [line("O4", 1)],
-        "moved_again.csv": [line("O5", 1)],
-        "last.csv": [line("O3", 7, "C2")],
-    }
-    changes = {"moved.csv": "move1.csv", "moved_again.csv": "move2.csv"}
-    names = "order_id,order_date,customer_id,product_id,store_id,quantity,unit_price_cents,updated_at"
-    change_names = "customer_id,region,valid_from"
-    tables["deliveries"] = [
-        (i, T(2026, 7, 1 + i), f, names, "LF", changes.get(f), change_names if f in changes else None, "LF" if f in changes else None)
-        for i, f in enumerate(files)
-    ]
-    tables["order_feed"] = [(f, k + 2, *x) for f, xs in files.items() for k, x in enumerate(xs)]
-    tables["change_feed"] = [("move1.csv", 2, "C1", "West", "2026-05-01"), ("move2.csv", 2, "C1", "East", "2026-05-01")]
-    for name, data in tables.items():
-        store(spark, data, name, folder)
-    return str(folder)
-
-
-def store(spark, data, name, folder):
-    pq.write_table(spark.createDataFrame(data, schemas.TABLE_SCHEMAS[name]).toArrow(), f"{folder}/{name}.parquet")
+    assert sorted(wh.decisions().drop("place").collect()) == sorted(plain.decisions().drop("place").collect())
 
 
 OUTCOMES = [
@@ -133,7 +80,7 @@ OUTCOMES = [
     *[("rejected", "quality_gate", 0)] * 3,
     ("loaded", None, 1),
     ("rejected", "duplicate_history", 0),
-    ("loaded", None, 1),
+    *[("loaded", None, 1)] * 2,
 ]
 
 
@@ -142,15 +89,25 @@ def test_several_calls_equal_one_call(spark, feed, loaded):
     assert [(r.status, r.reason, r.rows) for r in sorted(outcomes.collect())] == OUTCOMES
     root = scratch_path(spark, "test-warehouse")
     found = []
-    for some in ([0], [1, 2, 3, 4, 5, 6], [7, 8]):  # conflicts lie across the calls
+    for some in ([0], [1, 2, 3, 4, 5, 6], [7, 8, 9]):  # conflicts lie across the calls
         wh, outcomes = loading.load_deliveries(spark, feed, root, only=some)
         found += [(r.status, r.reason, r.rows) for r in sorted(outcomes.collect())]
     assert found == OUTCOMES
-    facts_of = lambda w: {r.order_id: r.quantity for r in w.snapshot("facts").collect()}
-    assert facts_of(wh) == facts_of(once) == {"O1": 5, "O2": 1, "O3": 7, "O4": 1}
+    facts_of = lambda w: {r.order_id: r.quantity for r in w.facts().collect()}
+    assert facts_of(wh) == facts_of(once) == {"O1": 5, "O2": 1, "O3": 7, "O4": 1, "O6": 1}
     _final_checks(wh)
 
 
+def test_only_changed_orders_are_written(loaded):
+    """A delivery writes its own lines and the orders it changed; a new snapshot changes nothing."""
+    wh, _ = loaded
+    changed = lambda: sorted((r.delivery_id, r.order_id, r.change) for r in wh.order_changes().collect())
+    assert changed() == [(0, "O1", "correction"), (0, "O2", "new"), (6, "O1", "restatement"), (6, "O2", "restatement"), (6, "O4", "new"), (8, "O3", "new"), (9, "O6", "new")]
+    facts = sorted(wh.facts().collect())
+    wh.write_snapshot(wh.orders(), max(c.seq for c in wh.commits()))
+    assert len(wh.snapshots()) == 2 and sorted(wh.facts().collect()) == facts
+
+
 def test_stream_keeps_the_outcome_of_a_load_that_stopped_before_writing_it(spark, feed):
     root = scratch_path(spark, "test-warehouse")
     loading.load_deliveries(spark, feed, root, only=[0])
