@@ -43,7 +43,9 @@ class Intake:
     def summary(self) -> DataFrame:
         """One row per delivery: arrival, files, fingerprint, scan reasons and line count."""
         d = self.feeds.deliveries
-        prints = fingerprint.batch_fingerprint(d, self.feeds.order_feed, self.feeds.change_feed)
+        prints = self.feeds.fingerprints
+        if prints is None:
+            prints = fingerprint.batch_fingerprint(d, self.feeds.order_feed, self.feeds.change_feed)
         scan = validation.sales_file_scan(d, self.sales_validated).select(
             "delivery_id", "lines", F.col("reason").alias("sales_reason")
         )

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -26,6 +27,7 @@ from ledgerstar.operators import dimensions, merge, quality, reports
 from ledgerstar.operators.facts import fact_customer_join
 from ledgerstar.plans.candidates import Intake, delivery_load_alone, duplicate_history_deliveries, stored_conflict_deliveries
 from ledgerstar.session import checkpoint_root, materialize, scratch_path
+from ledgerstar.sources.files import file_feeds
 from ledgerstar.sources.tables import Feeds, WarehouseState, read_feeds, read_state
 from ledgerstar.sources.warehouse import Warehouse
 
@@ -89,7 +91,7 @@ def load_feeds(wh: Warehouse, feeds: Feeds, waves: Callable[[Intake], DataFrame]
     todo = feeds.deliveries.join(known, "delivery_id", "left_anti")
     first = wh.last_decision() + 1
     files = lambda kind: todo.select(F.col(f"{kind}_file").alias("file_name"))
-    own = Feeds(todo, feeds.order_feed.join(files("sales"), "file_name", "left_semi"), feeds.change_feed.join(files("changes"), "file_name", "left_semi"))
+    own = Feeds(todo, feeds.order_feed.join(files("sales"), "file_name", "left_semi"), feeds.change_feed.join(files("changes"), "file_name", "left_semi"), feeds.fingerprints)
     if not todo.isEmpty():
         _load(wh, Intake(spark, own), first, waves)
     loaded_before = (F.col("seq") < first) & (F.col("status") == "loaded")
@@ -140,7 +142,7 @@ def _load(wh: Warehouse, intake: Intake, seq: int, waves: Callable[[Intake], Dat
         nonlocal seq
         pending.append(
             {"seq": seq, "delivery_id": d.delivery_id, "batch_hash": d.batch_hash, "status": status, "reason": reason}
-            | {"rows": d.lines if status == "loaded" else 0, "source_name": d.sales_file, "place": place, "changed_orders": changed, "wave": d.wave if waves else None}
+            | {"rows": d.lines if status == "loaded" else 0, "source_name": (d.sales_file or "").rpartition("/")[2], "place": place, "changed_orders": changed, "wave": d.wave if waves else None}
         )
         seq += 1
 
@@ -207,6 +209,18 @@ def load_deliveries(spark: SparkSession, folder: str, root: str | None = None, o
     return wh, load_feeds(wh, feeds)
 
 
+def load_files(spark: SparkSession, files: str, arrivals: DataFrame, root: str) -> tuple[Warehouse, DataFrame]:
+    """Load delivered CSV files into the lasting warehouse at ``root``, which starts from its own seeds.
+
+    ``arrivals`` names the deliveries to load (``delivery_id``, ``arrived_at``); their files lie in
+    ``files`` as :mod:`ledgerstar.sources.files` says.  Calls in different processes go on from what
+    the earlier ones stored, so one call for each delivery equals one for all."""
+    wh = open_warehouse(spark, root=root)
+    feeds = file_feeds(spark, files, arrivals)
+    feeds = replace(feeds, deliveries=materialize(spark, feeds.deliveries, "delivered-files"), fingerprints=materialize(spark, feeds.fingerprints, "fingerprints"))
+    return wh, load_feeds(wh, feeds)
+
+
 def delivery_load(spark: SparkSession, folder: str, delivery_id: int | None = None, root: str | None = None) -> DataFrame:
     """Load one delivery into the warehouse at ``root``, all-or-nothing, and return its outcome.
 

@@ -51,11 +51,14 @@ class WarehouseState:
 
 @dataclass(frozen=True)
 class Feeds:
-    """Delivered files that have not been loaded yet, as text lines."""
+    """Delivered files that have not been loaded yet, as text lines.
+
+    ``fingerprints`` holds those of the files' own bytes; without it, they follow from the lines."""
 
     deliveries: DataFrame
     order_feed: DataFrame
     change_feed: DataFrame
+    fingerprints: DataFrame | None = None
 
 
 def read_state(spark: SparkSession, folder: str) -> WarehouseState:

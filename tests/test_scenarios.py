@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from ledgerstar import schemas
-from ledgerstar.operators import dimensions, facts, reports, versions
+from ledgerstar.operators import dimensions, facts, merge, reports, versions
 
 D = dt.date
 TS = dt.datetime(2026, 2, 1)
@@ -31,11 +31,11 @@ def test_restatement_boundary_and_ties(spark):
     moved = spark.createDataFrame(seed + [("A", "West", D(2026, 1, 10))], schemas.CUSTOMER_HISTORY)
     # o2 is dated on the change date, so it takes the new region; South and West tie.
     assert _ranking(spark, raw, moved) == [("South", 1, 300, 1), ("West", 1, 300, 1), ("North", 1, 200, 2)]
-    staging = versions.latest_order_version(raw)
-    restated = facts.restated_orders(
-        staging, dimensions.scd2_customer_dimension(history), dimensions.scd2_customer_dimension(moved)
-    ).collect()
-    assert [(r.order_id, r.old_region, r.new_region) for r in restated] == [("o2", "North", "West")]
+    known = (spark.createDataFrame([("P1", "Toys")], schemas.DIM_PRODUCT), spark.createDataFrame([("S1", "Main street")], schemas.DIM_STORE))
+    change = spark.createDataFrame([(1, "A", "West", D(2026, 1, 10))], "delivery_id long, customer_id string, region string, valid_from date")
+    no_lines = raw.limit(0).selectExpr("*", "1L AS delivery_id", "1 AS line_no")
+    touched = merge.touched_orders(merge.current_orders(raw, history, *known), history, no_lines, change, *known)
+    assert [(r.order_id, r.change) for r in merge.changed_only(touched).collect()] == [("o2", "restatement")]
 
 
 def test_orders_before_first_version_do_not_resolve(spark):
