@@ -41,6 +41,9 @@ FINER_SKETCHES, FINER_SAMPLE = 48, 8
 #: 64-bit words of parities, which rule out most pairs of texts that only share passages.
 PARITY_WORDS = 16
 
+#: K-mers that one task looks through for those of several components, about 24 bytes each.
+SEGMENT_KMERS = 1 << 20
+
 #: Texts of one sketch that a task compares with all others of that sketch.
 BLOCK_TEXTS = 512
 
@@ -205,6 +208,44 @@ def rarest_kmers(spark: SparkSession, texts: DataFrame, k: int, threshold: float
     return texts.mapInArrow(run, "id long, n long, parities array<long>, as_shorter array<long>, as_longer array<long>")
 
 
+def with_shared_kmers(spark: SparkSession, texts: DataFrame, k: int, threshold: float, total: int) -> DataFrame:
+    """``id`` of those texts that may have a near duplicate in another ``component``.
+
+    Two near duplicates share at least ``threshold`` of the k-mers of each.  So a text is left out if
+    fewer of its k-mers occur in any other component, as with texts that share one passage.  All
+    ``total`` k-mers are dealt to tasks by their hash, packed together and not as rows.
+    """
+    segments = max(16, -(-total // SEGMENT_KMERS))
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in steps(batches, "text"):
+            words, starts = word_hashes(batch.column("text"))
+            own = [kmers(words[a:b], k) for a, b in zip(starts, starts[1:])]
+            sizes = [len(x) for x in own]
+            found = np.concatenate([np.empty(0, np.uint64), *own])
+            text, component = (np.repeat(batch.column(c).to_numpy(), sizes) for c in ("id", "component"))
+            segment = (mix(found) % np.uint64(segments)).astype(np.int64)
+            order = np.argsort(segment, kind="stable")
+            borders = np.searchsorted(segment[order], np.arange(segments + 1))
+            parts = [[x[order[a:b]].tobytes() for a, b in zip(borders, borders[1:])] for x in (found, text, component)]
+            yield pa.record_batch([pa.array(np.arange(segments)), *map(pa.array, parts)], ["segment", "kmers", "texts", "components"])
+
+    def count(table: pa.Table) -> pa.Table:
+        found, text, component = (np.frombuffer(b"".join(table.column(c).to_pylist()), np.int64) for c in ("kmers", "texts", "components"))
+        order = np.lexsort((component, found))
+        found, text, component = found[order], text[order], component[order]
+        first = np.flatnonzero(np.r_[True, found[1:] != found[:-1]][: len(found)])
+        last = np.r_[first[1:], len(found)] - 1
+        several = np.repeat(component[first] != component[last], last - first + 1)
+        ids, n = np.unique(text[several], return_counts=True)
+        return pa.table({"id": ids, "shared": n})
+
+    dealt = texts.select("id", "component", "text").mapInArrow(deal, "segment long, kmers binary, texts binary, components binary")
+    shared = dealt.groupBy("segment").applyInArrow(count, "id long, shared long").groupBy("id").agg(F.sum("shared").alias("shared"))
+    enough = F.col("shared") >= threshold * F.col("n") - 1e-6
+    return materialize(spark, texts.select("id", "n").join(shared, "id").where(enough).select("id"), "texts-with-shared-kmers")
+
+
 def _digest(words: np.ndarray) -> tuple[int, int]:
     place = np.arange(1, len(words) + 1, dtype=np.uint64)
     return tuple(int(mix(words ^ mix(place * np.uint64(s))).sum(dtype=np.uint64).view(np.int64)) for s in (3, 5))
@@ -279,8 +320,8 @@ def near_duplicate_groups(
 
     Up to ``SMALL`` texts that share a sketch are all compared; of more, each is first compared
     with the one of the smallest id and the one of the largest, which joins thousands of copies
-    with little work.  Texts that share such a sketch and are still in different groups get
-    finer sketches, and all that share one of those are compared across groups, but for pairs
+    with little work.  Texts that share such a sketch and are still in different groups, and whose
+    runs mostly occur in other groups too, get finer sketches, and all that share one of those are compared across groups, but for pairs
     that a bound on their differing runs rules out.  Where the shorter text has fewer than
     ``SHORT`` runs, shared rare runs take the place of the finer sketches and miss no pair.
     Two texts at exactly the threshold share one of 16 sketches with a probability of 0.9999,
@@ -320,8 +361,10 @@ def near_duplicate_groups(
 
     apart = mixed(groups_so_far(large.select("which", "value", "first", "n"), groups)).select("first", "n", "component").distinct()
     apart = materialize(spark, apart, "apart")
-    again = texts.join(apart.select(F.col("first").alias("id"), "n"), "id")
     components = apart.select(F.col("first").alias("id"), "component")
+    again = texts.join(apart.select(F.col("first").alias("id"), "n", "component"), "id")
+    total = apart.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    again = again.drop("component").join(with_shared_kmers(spark, again, k, threshold, total), "id")
     # Stored, as they are read twice.
     long = sketch_texts(again.where(F.col("n") >= SHORT).drop("n"), k, FINER_SKETCHES, FINER_SAMPLE, seed + 1)
     long = materialize(spark, long.join(components, "id"), "finer-sketches")
