@@ -22,28 +22,20 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 MATCH = "struct<first:int,end:int,priority:int,label:string,confidence:double,phrase:boolean>"
 RULES = "array<struct<label:string,keywords:array<string>,pattern:string,priority:int,confidence:double,phrase:boolean>>"
 
-# All places where one rule matches, as word intervals [first, end).  Text between matches
-# ends, and each match starts, right after a space, so counting spaces counts words.
+# Matches start and end at spaces, and words hold no control characters.  So marks put around
+# each match end up on its first and last word, whose places among the words are its bounds.
 MATCHES_OF_RULE = f"""
-aggregate(
-  zip_with(
-    slice(split(words, r.pattern, -1), 1, size(regexp_extract_all(words, r.pattern, 0))),
-    regexp_extract_all(words, r.pattern, 0),
-    (gap, hit) -> struct(
-      length(gap) - length(replace(gap, ' ', '')) as skipped,
-      length(hit) - length(replace(hit, ' ', '')) as spaces)),
-  struct(-1 as word, cast(array() as array<{MATCH}>) as found),
-  (s, x) -> struct(
-    s.word + x.skipped + x.spaces as word,
-    concat(s.found, array(struct(
-      s.word + x.skipped as first, s.word + x.skipped + x.spaces + 1 as end,
-      r.priority, r.label, r.confidence, r.phrase))) as found),
-  s -> s.found)
+flatten(transform(
+  array(split(regexp_replace(words, r.pattern, '\\u0001$0\\u0002'), ' ')),
+  marked -> zip_with(
+    filter(transform(marked, (w, i) -> if(startswith(w, '\\u0001'), i - 1, null)), i -> i is not null),
+    filter(transform(marked, (w, i) -> if(endswith(w, '\\u0002'), i, null)), i -> i is not null),
+    (first, end) -> cast(struct(first, end, r.priority, r.label, r.confidence, r.phrase) as {MATCH}))))
 """
 
 ALL_MATCHES = f"""
 array_sort(flatten(transform(
-  filter(rules, r -> exists(r.keywords, k -> contains(words, concat(' ', k)))),
+  filter(rules, r -> exists(r.keywords, k -> contains(words, concat(' ', k))) and words rlike r.pattern),
   r -> {MATCHES_OF_RULE})),
   (a, b) -> case
     when a.first != b.first then a.first - b.first
@@ -52,19 +44,26 @@ array_sort(flatten(transform(
     when a.label < b.label then -1 when a.label > b.label then 1 else 0 end)
 """
 
+#: Matches are gone through in runs of this many: appending to an array copies it.
+RUN = 256
+
 # In order of start, a match lies inside an earlier one exactly if that one ends no sooner;
 # the furthest end so far, kept for each priority and all above it, therefore decides.
 KEPT_MATCHES = f"""
-aggregate(
-  matches,
-  struct(0 as any_end, 0 as grant_end, 0 as exact_end, cast(array() as array<{MATCH}>) as kept),
-  (s, m) -> struct(
-    greatest(s.any_end, m.end) as any_end,
-    if(m.priority >= 2, greatest(s.grant_end, m.end), s.grant_end) as grant_end,
-    if(m.priority >= 3, greatest(s.exact_end, m.end), s.exact_end) as exact_end,
-    if(m.end > case m.priority when 1 then s.any_end when 2 then s.grant_end else s.exact_end end,
-       concat(s.kept, array(m)), s.kept) as kept),
-  s -> s.kept)
+flatten(transform(aggregate(
+  sequence(0, size(matches) div {RUN}),
+  array(struct(0 as any_end, 0 as grant_end, 0 as exact_end, cast(array() as array<{MATCH}>) as kept)),
+  (runs, i) -> concat(runs, array(aggregate(
+    slice(matches, i * {RUN} + 1, {RUN}),
+    struct(
+      element_at(runs, -1).any_end as any_end, element_at(runs, -1).grant_end as grant_end,
+      element_at(runs, -1).exact_end as exact_end, cast(array() as array<{MATCH}>) as kept),
+    (s, m) -> struct(
+      greatest(s.any_end, m.end) as any_end,
+      if(m.priority >= 2, greatest(s.grant_end, m.end), s.grant_end) as grant_end,
+      if(m.priority >= 3, greatest(s.exact_end, m.end), s.exact_end) as exact_end,
+      if(m.end > case m.priority when 1 then s.any_end when 2 then s.grant_end else s.exact_end end,
+         concat(s.kept, array(m)), s.kept) as kept))))), run -> run.kept))
 """
 
 
@@ -94,7 +93,8 @@ def scan_licenses(
     ``gates`` are strings of which every match holds one; without them, and with rules or
     phrases of the caller's own, every text is searched for every rule's keywords.
     Null and empty texts have no words and empty arrays; other columns of ``docs`` are ignored;
-    repeated rows are scanned and returned as often as they occur.
+    repeated rows are scanned and returned as often as they occur.  Texts are scanned whole, in
+    time that grows with their length.
     """
     if gates is None and rules is None and phrases is PHRASES:
         gates = GATES

@@ -144,3 +144,23 @@ def test_every_license_is_known_by_its_header_and_identifier(rows):
     found = scan_licenses(rows("doc_id long, text string", *((i, text) for i, (_, text) in enumerate(texts)))).collect()
     named = {r.doc_id: {m["label"] for m in r.detections if not m["phrase"]} & FAMILIES.keys() for r in found}
     assert [(text, named[i]) for i, (label, text) in enumerate(texts) if named[i] != {label}] == []
+
+
+def contained(match, others):
+    inside = lambda o: o["first"] <= match["first"] and o["end"] >= match["end"] and o["priority"] >= match["priority"]
+    return any(o is not match and inside(o) and (o["first"], o["end"], o["priority"]) != (match["first"], match["end"], match["priority"]) for o in others)
+
+
+def test_suppression_in_a_long_text_equals_comparing_all_matches(rows):
+    text = "Released under the MIT License. Licensed under CC BY-NC 4.0, all rights reserved. " * 150
+    both = scan_licenses(rows("doc_id long, text string", (1, text), (1, text))).collect()
+    assert both[0] == both[1]
+    kept = {(m["first"], m["end"]) for m in both[0].detections}
+    assert len(both[0].matches) > 600
+    assert kept == {(m["first"], m["end"]) for m in both[0].matches if not contained(m, both[0].matches)}
+
+
+def test_a_text_of_many_statements_takes_no_square_of_the_time(rows):
+    found = scan_licenses(rows("doc_id long, text string", (1, "cc by " * 60_000))).first()
+    assert found.n_words == 120_000
+    assert [m["first"] for m in found.matches if m["phrase"]] == list(range(0, 120_000, 2))
