@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerstar.llm import words
 from ledgerstar.llm.components import connected_components
 from ledgerstar.session import materialize
 
@@ -176,11 +177,11 @@ def _linked(vectors: DataFrame, dimensions: int, threshold: float) -> DataFrame:
             if not len(batch):
                 continue
             values, cell = blocks_of(batch)
-            ids = batch.column("first").to_numpy()
+            spread = words.mix(batch.column("first").to_numpy().astype(np.uint64))  # ids may share a divisor
             data = pa.array([v.tobytes() for v in values], pa.binary())
             for node, own in nodes.items():
                 block, at, part = node
-                mine = np.flatnonzero((cell[:, block] == at) & (ids % parts[block, at] == part))
+                mine = np.flatnonzero((cell[:, block] == at) & (spread % np.uint64(parts[block, at]) == part))
                 if len(mine):
                     columns = [batch.column("first").take(pa.array(mine)), batch.column("copies").take(pa.array(mine)), data.take(pa.array(mine))]
                     for other in partners[node]:

@@ -33,7 +33,7 @@ def test_equals_comparing_all_pairs(spark, rows, monkeypatch, dimensions, tile_r
         vectors += [(base + draw.normal(size=dimensions) * noise).tolist() for _ in range(draw.integers(1, 8))]
     vectors += [vectors[3]] * 5 + [[2 * x for x in vectors[3]]]
     vectors += [None, [], [0.0] * dimensions, [None] + [1.0] * (dimensions - 1), [float("nan")] * dimensions, [float("inf")] * dimensions, [1.0], [2.0]]
-    table = [(1000 - i, v) for i, v in enumerate(vectors)]
+    table = [(100 * (1000 - i), v) for i, v in enumerate(vectors)]
     found = near_vector_groups(spark, rows("vec_id long, embedding array<double>, label int", *[(*r, 1) for r in table])).collect()
     assert {r.vec_id: (r.n_links, r.component_id) for r in found} == brute(table, 0.95)
     assert all(r.kept == (r.vec_id == r.component_id) for r in found)
