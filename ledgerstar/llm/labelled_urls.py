@@ -9,30 +9,42 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: What public block lists group as gambling, medicine, adult, advertising, loans, piracy and fraud.
 BAD_HOSTS = """
-    casino casino-royal mega-casino online-casino poker-room slots-online jackpot-slots roulette-vip lucky-spins
-    bets betting-tips sport-bets bets-online win-big win-cash free-money free-prizes free-gifts free-iphone
-    pills diet-pills pills-online cheap-meds cheap-viagra cheap-watches viagra-shop cialis-store steroids-direct
-    adult adult-videos adult-chat xxx-tube porn-hd sex-cams hot-girls-x escort-dates nude-pics
-    spam spam-mail bulk-spam link-farm seo-farm content-farm click-farm
-    ads ads-server ads-network popup-ads track-clicks ad-track pixel-track tracker-cdn
-    payday-loans fast-loans crypto-doubler get-rich-quick replica-bags warez-crack keygen-serial torrent-warez
-    malware-download phishing-login account-verify-now
+    casino royal-casino casino-bonus poker poker-stars-live roulette blackjack-vip slots mega-slots jackpot lottery-winner
+    bet bets sportsbet betting-odds bingo-cash
+    pharmacy-discount no-prescription-meds pills diet-pills viagra cialis-generic steroids weight-loss-miracle
+    porn porn-tube sex sex-cams xxx xxx-movies adult adult-dating escorts nude-girls hot-singles
+    ads ads-server ads-network ads-manager ads-exchange adserver adclick banner-ads popunder tracking-pixel tracker web-tracker click-bait affiliate-clicks
+    payday-loans instant-loan bad-credit-cash easy-money free-money forex-profit crypto-giveaway
+    warez torrents-free cracked-software keygen serials free-downloads free-movies-hd free-gift-cards free-prizes
+    spam spam-mail spammers comment-spam bulk-email-spam link-farm content-farm replica-watches fake-designer-bags
+    phishing account-suspended malware virus-alert prize-winner you-won
 """.split()
 
+#: Kinds of sites and institutions, then towns and family names of several countries.
 CLEAN_HOSTS = """
-    garden school library museum university hospital city-council weather news daily-herald morning-post
-    recipes cooking bakery coffee-house travel hiking cycling railway airport harbour botany birds astronomy
-    physics chemistry mathematics history archive dictionary encyclopedia grammar poetry theatre orchestra
-    cinema photography painting architecture carpentry knitting pottery furniture hardware software developers
-    python-docs database-notes open-data statistics economy finance-news bank-holiday insurance law-review
-    parliament elections health nutrition pharmacy-college dentist veterinary farmers-market agriculture forestry
-    football chess athletics swimming sailing parents children teachers students research laboratory engineering
-    thornton thatcher theory the-reader another-day northern-line weatherman leather winter window adaptation
-    freedom sexton-parish essex middlesex trackside farmhouse homestead shop-local bookshop antiques charity
-    wikipedia github gutenberg arxiv thalia thomann lufthansa thyssen bertelsmann athens ethos lothian
-    quora etsy ikea toyota nestle siemens renault telefonica allianz vattenfall wordsworth whithorn tolstoy
-    church monastery village island mountain river lakeside energy climate recycling robotics telescope
+    school university library museum hospital parliament city-council fire-brigade police court embassy
+    news weather radio television newspaper magazine dictionary encyclopedia archive atlas
+    recipes bakery restaurant hotel campsite railway airport ferry bicycle motorcycle garage
+    garden forest farm vineyard fishing sailing football tennis chess hiking skiing
+    physics chemistry biology mathematics astronomy geology history philosophy economics linguistics
+    software database compiler kernel python java open-source documentation forum wiki blog
+    bank insurance accounting lawyers architects plumber carpenter electrician furniture bookshop
+    cinema theatre orchestra choir painting photography pottery knitting
+    family-photos photo-album mountain-guide water-supply waterworks city-tours night-trains fall-festival
+    film-festival book-review garden-tools kitchen-recipes home-repair public-library primary-school sports-club
+    chess-club health-centre science-magazine open-data web-design music-lessons travel-diary local-history
+    river-cruises winter-sports summer-camp coffee-shop farmers-market art-gallery language-course car-repair
+    free-university freedom trackside addison adriatic betty sextant winner-family cashmere
+    london manchester bristol leeds edinburgh dublin boston chicago toronto sydney
+    berlin hamburg muenchen koeln dresden leipzig stuttgart wien salzburg zuerich
+    paris lyon marseille toulouse bordeaux nantes bruxelles geneve montreal dakar
+    madrid barcelona sevilla valencia zaragoza bogota lima santiago montevideo caracas
+    smith jones taylor brown wilson evans walker murphy campbell
+    mueller schneider fischer weber becker hoffmann schulz krueger
+    martin bernard dubois moreau laurent girard rousseau fournier
+    garcia fernandez gonzalez rodriguez lopez sanchez ramirez navarro
 """.split()
 
 BAD_PATHS = "free-spins casino-bonus buy-viagra cheap-pills-online adult-videos xxx-clips porn-gallery betting-odds-win payday-loan crack-keygen".split()

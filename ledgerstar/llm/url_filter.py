@@ -52,12 +52,15 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]])
 def character_ngrams(host: Column, path: Column, sizes: Sequence[int] = (3, 4, 5)) -> Column:
     """Distinct character n-grams, those of the host marked apart from those of the path."""
 
-    def grams(text: Column, mark: str, n: int) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.length(text) - n + 1, F.lit(1)))
-        return F.transform(starts, lambda i: F.concat(F.lit(mark), F.substring(text, i, F.lit(n))))
+    def grams(text: Column, mark: str) -> Column:
+        at = lambda chars, i: F.coalesce(F.get(chars, i), F.lit(""))
+        starts = lambda chars, n: F.sequence(F.lit(0), F.greatest(F.size(chars) - n, F.lit(0)))
+        of_size = lambda chars, n: F.transform(starts(chars, n), lambda i: F.concat(F.lit(mark), *(at(chars, i + k) for k in range(n))))
+        # The text is cut into characters once: substring would count from its start each time.
+        return F.flatten(F.transform(F.array(F.split(text, "")), lambda chars: F.concat(*(of_size(chars, n) for n in sizes))))
 
     edges = F.concat(F.lit("^"), host, F.lit("$")), F.concat(path, F.lit("$"))
-    return F.array_distinct(F.concat(*(grams(text, mark, n) for text, mark in zip(edges, "hp") for n in sizes)))
+    return F.array_distinct(F.concat(*(grams(text, mark) for text, mark in zip(edges, "hp"))))
 
 
 def bounded_sample(labelled: DataFrame, max_rows: int) -> DataFrame:
@@ -85,7 +88,8 @@ def filter_urls(
     ``score`` is the model's probability that an address should be blocked; it decides only
     where ``rule`` is null.  Addresses that are null or have no scheme have an empty host and
     path, and are scored as such.  With no labelled row at all the score is 0 and the verdict
-    ``allow``.  Other columns of ``pages`` are ignored.
+    ``allow``.  Other columns of ``pages`` are ignored; repeated rows are judged and returned as
+    often as they occur.  Addresses are read whole, in time that grows with their length.
     """
     url = F.col(url_col)
     parsed = pages.select(F.col(id_col), url.alias("url"), url_host(url).alias("host"), url_path(url).alias("path"))
