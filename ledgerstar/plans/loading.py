@@ -225,7 +225,7 @@ def delivery_load(spark: SparkSession, folder: str, delivery_id: int | None = No
     """Load one delivery into the warehouse at ``root``, all-or-nothing, and return its outcome.
 
     By default it is the first in arrival order."""
-    return load_deliveries(spark, folder, root, only=[delivery_id or _first_delivery(spark, folder)])[1]
+    return load_deliveries(spark, folder, root, only=[_first_delivery(spark, folder) if delivery_id is None else delivery_id])[1]
 
 
 def _first_delivery(spark: SparkSession, folder: str) -> int:
@@ -344,7 +344,7 @@ def state_diff(spark: SparkSession, folder: str, delivery_id: int | None = None)
     order by default); a replayed or rejected delivery leaves every item unchanged.
 
     The warehouse keeps what a delivery changed, so the fact tables are not compared."""
-    wh, _ = load_deliveries(spark, folder, only=[delivery_id or _first_delivery(spark, folder)])
+    wh, _ = load_deliveries(spark, folder, only=[_first_delivery(spark, folder) if delivery_id is None else delivery_id])
     counts = lambda state: quality.table_counts(state.raw_sales, state.customer_history, state.batch_ledger)
     tables = counts(wh.initial).withColumnRenamed("rows", "before_value").join(counts(wh.state()).withColumnRenamed("rows", "after_value"), "table_name")
     changed = wh.order_changes().agg(F.count_if(F.col("change") != "new").alias("gone"), F.count("change").alias("written"))

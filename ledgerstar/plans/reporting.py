@@ -285,7 +285,7 @@ def order_lookup(spark: SparkSession, folder: str, order_ids: DataFrame | None =
     m = model(spark, folder)
     if order_ids is None:
         order_ids = read_feeds(spark, folder).order_feed.select("order_id").filter(F.col("order_id").isNotNull())
-    return reports.order_lookup(m.facts, m.fact_regions, order_ids)
+    return reports.order_lookup(m.raw_sales, m.dim_customer, order_ids)
 
 
 ORDER_LOOKUP_SQL = MODEL_SQL + """

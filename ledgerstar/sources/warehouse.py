@@ -136,6 +136,10 @@ class Warehouse:
     def facts(self, upto: int | None = None) -> DataFrame:
         return fact_rows(self.orders(upto))
 
+    def find_orders(self, order_ids: list[str]) -> DataFrame:
+        """The current rows of a few orders; Bloom filters spare reading most of the snapshot."""
+        return self.orders().where(F.col("order_id").isin(order_ids))
+
     # Writes ------------------------------------------------------------------------------
 
     def write(self, rows: DataFrame, name: str, place: str | None = None) -> None:
@@ -172,7 +176,8 @@ class Warehouse:
 
     def write_snapshot(self, orders: DataFrame, seq: int) -> None:
         place = self.new_place()
-        self.write(orders.select(schemas.ORDER_STATE.fieldNames()), "snapshots", place)
+        ordered = orders.select(schemas.ORDER_STATE.fieldNames()).sortWithinPartitions("order_id")
+        ordered.write.option("parquet.bloom.filter.enabled#order_id", "true").option("parquet.bloom.filter.adaptive.enabled", "true").parquet(self._path("snapshots", f"place={place}"))
         n = self.spark.read.schema(schemas.ORDER_STATE).parquet(self._path("snapshots", f"place={place}")).count()
         self.write(self.spark.createDataFrame([(seq, place, n)], _SNAPSHOT), "snapshot_log")
         self._snapshots = None

@@ -9,7 +9,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from ledgerstar import schemas
-from ledgerstar.plans import intake
+from ledgerstar.plans import intake, streams
+from ledgerstar.sources.tables import read_state
 
 D, T = dt.date, dt.datetime
 STAMP = "2026-07-01T10:00:00"
@@ -77,3 +78,46 @@ def test_replays_by_content_in_order_of_arrival(spark, folder):
 def test_history_keys_that_would_repeat(spark, folder):
     rows = found(intake.duplicate_history_guard(spark, folder))
     assert rows == [("itself.csv", "C2", D(2026, 5, 1), 2), ("stored.csv", "C1", D(2024, 1, 1), 2)]
+
+
+def test_first_bad_line_of_each_file(spark, folder):
+    rows = found(intake.sales_file_scan(spark, folder).select("delivery_id", "lines", "reason", "bad_line_no"))
+    assert rows == [(0, 6, "in_batch_conflict", 3), (1, 2, None, None), (2, 2, None, None)]
+
+
+def test_bad_lines_are_counted_with_an_example(spark, folder):
+    assert found(intake.validation_error_summary(spark, folder)) == [("twice.csv", "bad_integer", 1, 7, "O3")]
+
+
+def test_lines_against_committed_versions(spark, folder):
+    rows = found(intake.feed_line_classification(spark, folder).select("file_name", "line_no", "line_class"))
+    again = [(f, n, c) for f in ("renamed.csv", "restated.csv") for n, c in ((2, "conflict"), (3, "new_order"))]
+    assert rows == again + [("twice.csv", n, "correction" if n < 5 else "new_order") for n in range(2, 7)]
+
+
+def test_change_lines_by_rule_and_class(spark, folder):
+    reasons = intake.change_line_validation(spark, folder).where("reason is not null")
+    assert found(reasons.select("file_name", "line_no", "reason", "valid_from")) == [("invalid.csv", 3, "bad_date", None)]
+    classes = found(intake.change_line_classification(spark, folder).select("file_name", "line_no", "change_class"))
+    assert classes == [
+        ("invalid.csv", 2, "duplicate_key"), ("itself.csv", 2, "new_customer"), ("itself.csv", 3, "new_customer"),
+        ("stored.csv", 2, "duplicate_key"), ("stored.csv", 3, "new_customer"),
+    ]
+
+
+def test_latest_versions_over_the_stream(spark, folder):
+    rows = streams.streaming_latest_versions(spark, folder, files_per_trigger=1)
+    # The last file arrives first; of equal stamps the later line wins, and the stored O1 is newer than its restatement.
+    assert found(rows.select("order_id", "quantity", "updated_at")) == [("O1", 1, T(2026, 7, 1, 10)), ("O2", 1, T(2026, 7, 1, 10)), ("O4", 1, T(2026, 7, 1, 10))]
+
+
+def test_a_line_beats_a_stored_version_of_the_same_stamp(spark, folder, tmp_path):
+    schema = streams.version_stream_source(spark, folder, f"{tmp_path}/source")
+    latest = lambda where, base: streams.latest_over_stream(
+        read_state(spark, folder).raw_sales, spark.readStream.schema(schema).parquet(f"{tmp_path}/source").where(where), f"{tmp_path}/{base}"
+    ).select("order_id", "quantity", "updated_at")
+    assert found(latest("quantity > 5", "none")) == [("O1", 1, T(2024, 3, 1))]
+    stored = [("O1", D(2024, 2, 1), "C1", "P1", "S1", 9, 100, T(2026, 7, 1, 10), "a" * 64)]
+    committed = spark.createDataFrame(stored, schemas.RAW_SALES)
+    lines = spark.readStream.schema(schema).parquet(f"{tmp_path}/source")
+    assert ("O1", 1, T(2026, 7, 1, 10)) in found(streams.latest_over_stream(committed, lines, f"{tmp_path}/tie").select("order_id", "quantity", "updated_at"))
