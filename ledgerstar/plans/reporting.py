@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerstar.functions.keys import as_bigint, exact_sum
-from ledgerstar.operators import dimensions, facts, quality, reports, versions
+from ledgerstar.operators import dimensions, facts, growth, quality, reports, versions
 from ledgerstar.plans.model import Model, build_model
 from ledgerstar.session import materialize
 from ledgerstar.sources.tables import read_feeds, read_state
@@ -383,6 +383,38 @@ SELECT CASE WHEN lag_days < 0 THEN 'negative' WHEN lag_days = 0 THEN 'same_day'
 FROM lagged GROUP BY 1"""
 
 
+def revenue_as_known(spark: SparkSession, folder: str) -> DataFrame:
+    """How each month's revenue grew as late orders and corrections came in."""
+    return growth.revenue_as_known(read_state(spark, folder).raw_sales)
+
+
+REVENUE_AS_KNOWN_SQL = MODEL_SQL + """,
+monthly AS (  -- an order's last version of each month, and the month that replaces it
+  SELECT order_id, date_trunc('month', updated_at)::DATE AS since,
+         arg_max(struct_pack(d := order_date, cents := quantity::BIGINT * unit_price_cents), (updated_at, batch_hash)) AS v
+  FROM committed GROUP BY ALL
+),
+known AS (
+  SELECT order_id, date_trunc('month', v.d)::DATE AS order_month, v.cents AS cents, since,
+         coalesce(lead(since) OVER (PARTITION BY order_id ORDER BY since), DATE '9999-12-01') AS until
+  FROM monthly
+),
+cells AS (
+  SELECT order_month, since AS known_month FROM known UNION SELECT order_month, until FROM known WHERE until < DATE '9999-12-01'
+),
+totals AS (
+  SELECT c.order_month, c.known_month,
+         count(*) FILTER (c.known_month >= since AND c.known_month < until) AS orders,
+         coalesce(sum(cents) FILTER (c.known_month >= since AND c.known_month < until), 0) AS revenue_cents,
+         coalesce(sum(cents) FILTER (c.known_month > since AND c.known_month <= until), 0) AS earlier_cents
+  FROM cells c JOIN known k ON k.order_month = c.order_month GROUP BY ALL
+)
+SELECT order_month, known_month, orders, revenue_cents, revenue_cents - earlier_cents AS change_cents,
+       revenue_cents::DOUBLE / nullif(arg_max(revenue_cents, known_month) OVER (PARTITION BY order_month), 0)::DOUBLE AS share
+FROM totals
+"""
+
+
 def orphan_batch_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Raw rows of batches written but never committed."""
     st = read_state(spark, folder)
