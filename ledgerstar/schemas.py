@@ -134,6 +134,9 @@ DECISION = T.StructType(
     + [T.StructField("source_name", S), T.StructField("place", S), T.StructField("changed_orders", T.LongType()), T.StructField("wave", T.IntegerType())]
 )
 
+# An order that its source deleted; later versions of the order bring it back.
+DELETION = T.StructType([T.StructField("order_id", S), T.StructField("deleted_at", T.TimestampNTZType())])
+
 TABLE_SCHEMAS = {
     "order_history": RAW_SALES,
     "customer_history": CUSTOMER_HISTORY,
