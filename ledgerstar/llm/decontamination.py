@@ -26,7 +26,7 @@ WORD = re.compile(WORD_PATTERN)
 #: Windows sent to every executor at once, about 1 kB each.  More windows go in further blocks.
 BLOCK_WINDOWS = 100_000
 
-HITS = "id long, n_words long, spans array<struct<first:long,end:long>>, items array<string>"
+HITS = "id long, n_words long, spans array<struct<first:long,end:long>>, windows array<long>"
 
 
 def words_of(text: str | None) -> list[str]:
@@ -34,7 +34,7 @@ def words_of(text: str | None) -> list[str]:
 
 
 def item_windows(benchmark: DataFrame, width: int, item_col: str, text_col: str) -> DataFrame:
-    """Distinct windows as ``words`` with the ids of their ``items``; a short item is one window."""
+    """Each item's distinct windows (``words``, ``item``); a short item is one window."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -47,7 +47,7 @@ def item_windows(benchmark: DataFrame, width: int, item_col: str, text_col: str)
             yield pa.record_batch([pa.array([p[k] for p in pairs], t) for k, t in enumerate((pa.list_(pa.string()), pa.string()))], ["words", "item"])
 
     items = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(text_col).alias("text"))
-    return items.mapInArrow(cut, "words array<string>, item string").groupBy("words").agg(F.collect_set("item").alias("items"))
+    return items.mapInArrow(cut, "words array<string>, item string").distinct()
 
 
 def document_frequencies(texts: DataFrame, windows: DataFrame) -> DataFrame:
@@ -73,24 +73,24 @@ def document_frequencies(texts: DataFrame, windows: DataFrame) -> DataFrame:
 
 def find_windows(texts: DataFrame, windows: list, n_docs: dict[str, int]) -> DataFrame:
     """Join all texts with one block of windows on each window's rarest word."""
-    by_prefix: dict[str, dict[tuple[int, int], dict[tuple[str, ...], list[str]]]] = defaultdict(lambda: defaultdict(dict))
+    by_prefix: dict[str, dict[tuple[int, int], dict[tuple[str, ...], int]]] = defaultdict(lambda: defaultdict(dict))
     for row in windows:
         place = min(range(len(row.words)), key=lambda i: (n_docs.get(row.words[i], 0), row.words[i], i))
-        by_prefix[row.words[place]][place, len(row.words)][tuple(row.words)] = row.items
+        by_prefix[row.words[place]][place, len(row.words)][tuple(row.words)] = row.window
     prefixes = {word: dict(places) for word, places in by_prefix.items()}
     known = np.sort(np.append(word_hashes(pa.array(list(prefixes), pa.string()))[0], np.uint64(0)))
     shared = texts.sparkSession.sparkContext.broadcast((prefixes, known))
 
-    def search(text: str) -> tuple[list[dict], list[str]]:
+    def search(text: str) -> tuple[list[dict], list[int]]:
         prefixes, _ = shared.value
-        words, spans, items = words_of(text), [], set()
+        words, spans, windows = words_of(text), [], set()
         for i, word in enumerate(words):
             for (place, length), candidates in prefixes.get(word, {}).items():
                 first = i - place
-                if 0 <= first <= len(words) - length and (of := candidates.get(tuple(words[first : first + length]))) is not None:
-                    items.update(of)
+                if 0 <= first <= len(words) - length and (window := candidates.get(tuple(words[first : first + length]))) is not None:
+                    windows.add(window)
                     spans.append((first, first + length))
-        return [{"first": a, "end": b} for a, b in merged(spans)], sorted(items)
+        return [{"first": a, "end": b} for a, b in merged(spans)], sorted(windows)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _, known = shared.value
@@ -105,9 +105,9 @@ def find_windows(texts: DataFrame, windows: list, n_docs: dict[str, int]) -> Dat
                     batch.column("id"),
                     pa.array(np.diff(starts).astype(np.int64)),
                     pa.array([r[0] for r in results], pa.list_(pa.struct([("first", pa.int64()), ("end", pa.int64())]))),
-                    pa.array([r[1] for r in results], pa.list_(pa.string())),
+                    pa.array([r[1] for r in results], pa.list_(pa.int64())),
                 ],
-                ["id", "n_words", "spans", "items"],
+                ["id", "n_words", "spans", "windows"],
             )
 
     return texts.mapInArrow(scan, HITS)
@@ -124,6 +124,20 @@ def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
+def with_items(spark: SparkSession, found: DataFrame, named: DataFrame) -> DataFrame:
+    """Replace the ``windows`` found in each text by the ids of the ``items`` that hold them.
+
+    Texts that hold the same windows are answered once, so a passage that many texts share with many
+    items does not give a row for each pair of them."""
+    found = materialize(spark, found, "benchmark-hits")
+    hits = found.where(F.size("windows") > 0)
+    each = hits.select("windows").distinct().withColumn("window", F.explode("windows"))
+    items = each.join(named, "window").groupBy("windows").agg(F.array_sort(F.collect_set("item")).alias("items"))
+    none = F.array().cast("array<string>")
+    listed = hits.join(items, "windows", "left").select("id", "n_words", "spans", F.coalesce("items", none).alias("items"))
+    return listed.unionByName(found.where(F.size("windows") == 0).select("id", "n_words", "spans", none.alias("items")))
+
+
 def find_benchmark_passages(
     spark: SparkSession,
     docs: DataFrame,
@@ -145,7 +159,9 @@ def find_benchmark_passages(
     for in blocks of about ``block_windows``, so a benchmark of any size fits.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    windows = materialize(spark, item_windows(benchmark, width, item_col, item_text_col), "benchmark-windows")
+    pairs = materialize(spark, item_windows(benchmark, width, item_col, item_text_col), "item-windows")
+    windows = materialize(spark, pairs.select("words").distinct().withColumn("window", F.monotonically_increasing_id()), "benchmark-windows")
+    named = pairs.where("item is not null").join(windows, "words").select("window", "item")
     blocks = max(1, -(-windows.count() // block_windows))
     found = []
     for block in range(blocks):
@@ -154,16 +170,18 @@ def find_benchmark_passages(
         n_docs = {r.word: r.n_docs for r in document_frequencies(texts, own).collect()} if rows else {}
         found.append(find_windows(texts, rows, n_docs))
     if len(found) == 1:
-        return found[0].withColumnRenamed("id", id_col)
+        return with_items(spark, found[0], named).withColumnRenamed("id", id_col)
     # Each block knows its own windows' spans; a document has one row per block here.
     union = found[0]
     for more in found[1:]:
         union = union.unionByName(more)
-    spans = F.array_sort(F.flatten(F.collect_list("spans")))
     together = union.groupBy("id").agg(
-        F.max("n_words").alias("n_words"), spans.alias("spans"), F.array_distinct(F.flatten(F.collect_list("items"))).alias("items")
+        F.max("n_words").alias("n_words"),
+        F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans"),
+        F.array_sort(F.flatten(F.collect_list("windows"))).alias("windows"),
     )
-    return together.select(F.col("id").alias(id_col), "n_words", F.expr(MERGE_SPANS).alias("spans"), F.array_sort("items").alias("items"))
+    together = together.withColumn("spans", F.expr(MERGE_SPANS))
+    return with_items(spark, together, named).withColumnRenamed("id", id_col)
 
 
 MERGE_SPANS = """

@@ -61,3 +61,13 @@ def test_empty_tables(spark, rows):
     docs, items = rows("doc_id long, text string", (1, "a b")), rows("item_id long, text string", (1, "a b"))
     assert find_benchmark_passages(spark, docs.limit(0), items).count() == 0
     assert [tuple(r) for r in find_benchmark_passages(spark, docs, items.limit(0)).collect()] == [(1, 2, [], [])]
+
+
+def test_one_opening_in_all_items_and_documents(spark, rows):
+    opening = "answer the following question with one of these five letters only"
+    items = [(i, f"{opening} item{i}") for i in range(300)]
+    docs = [(i, f"x {opening} y") for i in range(50)] + [(50, f"{opening} item7"), (51, "clean")]
+    found = {r.doc_id: r for r in find_benchmark_passages(spark, rows("doc_id long, text string", *docs), rows("item_id long, text string", *items)).collect()}
+    everything = sorted(str(i) for i in range(300))
+    assert len(found) == 52 and all(found[i]["items"] == everything for i in range(51)) and found[51]["items"] == []
+    assert found[50].spans[0].end == found[50].n_words == 12
