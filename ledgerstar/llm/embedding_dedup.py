@@ -10,11 +10,13 @@ exactly.  A pair belongs to the block in which it is closest, so it counts once.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerstar.llm import words
 from ledgerstar.llm.components import connected_components
@@ -22,8 +24,12 @@ from ledgerstar.session import materialize
 
 BLOCKS = 4
 
-#: Vectors in one tile's side: what a task holds at once, about 4 MB at 64 dimensions each.
-TILE_ROWS = 8192
+#: Vectors in one tile's side: what a task holds at once, 16 MB at 64 dimensions.  A cell with more
+#: is split, and each of its vectors is sent to every part: larger tiles send less.
+TILE_ROWS = 32768
+
+#: Rows and columns of the distances computed at once.
+STEP = 512, 8192
 
 #: Pairs verified at once.
 PAIRS = 100_000
@@ -51,8 +57,9 @@ def rotated(units: np.ndarray) -> np.ndarray:
     return out / np.sqrt(size)
 
 
-def matrix(column: pa.Array, dimensions: int) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), dtype=np.float64).reshape(-1, dimensions)
+def matrix(column: pa.Array, dimensions: int, kind: type = np.float64) -> np.ndarray:
+    """Vectors in double precision from the bytes of numbers of a ``kind``."""
+    return np.frombuffer(b"".join(column.to_pylist()), dtype=kind).reshape(-1, dimensions).astype(np.float64)
 
 
 def cells(turned: np.ndarray, reach: float) -> np.ndarray:
@@ -69,10 +76,13 @@ def find_links(left: np.ndarray, right: np.ndarray, same: bool, block: int, thre
     own = [t[:, block * width : (block + 1) * width] for t in turned]
     squares = [(o * o).sum(axis=1) for o in own]
     budget = 2 * (1 - threshold) / BLOCKS + 1e-9
-    for at in range(0, len(left), 512):
-        distance = squares[0][at : at + 512, None] + squares[1][None] - 2 * own[0][at : at + 512] @ own[1].T
+    for at, to in product(range(0, len(left), STEP[0]), range(0, len(right), STEP[1])):
+        if same and at >= to + STEP[1]:
+            continue  # all of these pairs were met the other way round
+        some_left, some_right = slice(at, at + STEP[0]), slice(to, to + STEP[1])
+        distance = squares[0][some_left, None] + squares[1][None, some_right] - 2 * own[0][some_left] @ own[1][some_right].T
         i, j = np.nonzero(distance <= budget)
-        i += at
+        i, j = i + at, j + to
         if same:
             i, j = i[i < j], j[i < j]
         for some in range(0, len(i), PAIRS):
@@ -121,10 +131,11 @@ def near_vector_groups(
         valid.select("id", "vector", *keys).groupBy("h1", "h2").agg(F.min("id").alias("first"), F.count("*").alias("copies"), F.any_value("vector").alias("vector")),
         "distinct-vectors",
     )
+    kind = np.float32 if embeddings.schema[vector_col].dataType.elementType == T.FloatType() else np.float64
     found = None
     for (dimensions,) in distinct.select(F.size("vector")).distinct().collect():
         own = distinct.where(F.size("vector") == dimensions)
-        links = materialize(spark, _linked(own, dimensions, threshold), "vector-links")
+        links = materialize(spark, _linked(own, dimensions, threshold, kind), "vector-links")
         found = links if found is None else found.unionByName(links)
     if found is None:
         found = spark.createDataFrame([], "id long, near long, links long")
@@ -145,8 +156,9 @@ def near_vector_groups(
     )
 
 
-def _linked(vectors: DataFrame, dimensions: int, threshold: float) -> DataFrame:
-    """``id``, ``near`` (an id of the same component) and ``links``, a row per vector and tile."""
+def dealt_to_tiles(vectors: DataFrame, dimensions: int, threshold: float, kind: type) -> DataFrame:
+    """Every vector once for each tile it is compared in, as bytes of numbers of a ``kind`` that
+    holds every component exactly."""
     reach = float(np.sqrt(2 * (1 - threshold) / BLOCKS)) + 1e-9
     packed = vectors.select("first", "copies", "vector")
 
@@ -178,7 +190,7 @@ def _linked(vectors: DataFrame, dimensions: int, threshold: float) -> DataFrame:
                 continue
             values, cell = blocks_of(batch)
             spread = words.mix(batch.column("first").to_numpy().astype(np.uint64))  # ids may share a divisor
-            data = pa.array([v.tobytes() for v in values], pa.binary())
+            data = pa.array([v.tobytes() for v in values.astype(kind)], pa.binary())
             for node, own in nodes.items():
                 block, at, part = node
                 mine = np.flatnonzero((cell[:, block] == at) & (spread % np.uint64(parts[block, at]) == part))
@@ -189,11 +201,17 @@ def _linked(vectors: DataFrame, dimensions: int, threshold: float) -> DataFrame:
                         fixed = [pa.array(np.full(len(mine), x, np.int64)) for x in (low, high, own, block)]
                         yield pa.record_batch([*fixed, *columns], ["low", "high", "node", "block", "id", "copies", "data"])
 
+    return packed.mapInArrow(deal, "low long, high long, node long, block long, id long, copies long, data binary")
+
+
+def _linked(vectors: DataFrame, dimensions: int, threshold: float, kind: type) -> DataFrame:
+    """``id``, ``near`` (an id of the same component) and ``links``, a row per vector and tile."""
+
     def tile(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
         block, low, high = (table.column(c)[0].as_py() for c in ("block", "low", "high"))
         ids, copies, node = (table.column(c).to_numpy() for c in ("id", "copies", "node"))
-        values = matrix(table.column("data"), dimensions)
+        values = matrix(table.column("data"), dimensions, kind)
         sides = [np.flatnonzero(node == n) for n in (low, high)]
         root, links = np.arange(len(ids)), np.zeros(len(ids), np.int64)
         if all(map(len, sides)):
@@ -205,5 +223,5 @@ def _linked(vectors: DataFrame, dimensions: int, threshold: float) -> DataFrame:
         some = links > 0
         return pa.table({"id": ids[some], "near": ids[root[some]], "links": links[some]})
 
-    dealt = packed.mapInArrow(deal, "low long, high long, node long, block long, id long, copies long, data binary")
+    dealt = dealt_to_tiles(vectors, dimensions, threshold, kind)
     return dealt.groupBy("low", "high").applyInArrow(tile, "id long, near long, links long")

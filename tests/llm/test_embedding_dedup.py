@@ -2,9 +2,10 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerstar.llm import embedding_dedup
-from ledgerstar.llm.embedding_dedup import near_vector_groups
+from ledgerstar.llm.embedding_dedup import dealt_to_tiles, near_vector_groups
 
 
 def brute(vectors, threshold):
@@ -41,3 +42,19 @@ def test_equals_comparing_all_pairs(spark, rows, monkeypatch, dimensions, tile_r
 
 def test_empty_table(spark, rows):
     assert near_vector_groups(spark, rows("vec_id long, embedding array<float>")).count() == 0
+
+
+def test_single_precision_vectors_compared_in_several_steps(spark, rows, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "STEP", (16, 24))
+    draw = np.random.default_rng(5)
+    vectors = [(base + draw.normal(size=32) * 0.2).astype(np.float32).tolist() for base in draw.normal(size=(40, 32)) for _ in range(4)]
+    table = list(enumerate(vectors))
+    found = near_vector_groups(spark, rows("vec_id long, embedding array<float>", *table)).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found} == brute(table, 0.95)
+
+
+def test_many_vectors_alike_go_to_few_tiles(spark):
+    n, dimensions = 30_000, 8
+    vectors = spark.range(n).select(F.col("id").alias("first"), F.lit(1).cast("long").alias("copies"), F.array(*[1 + F.rand(i).cast("float").cast("double") / 1000 for i in range(dimensions)]).alias("vector"))
+    sent = dealt_to_tiles(vectors, dimensions, 0.95, np.float32).agg(F.sum(F.length("data"))).first()[0]
+    assert sent <= n * dimensions * 4 * embedding_dedup.BLOCKS * 3
