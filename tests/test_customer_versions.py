@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from ledgerstar.functions import iso
+from ledgerstar.operators.candidates import Base, candidate_versions
 from ledgerstar.operators.dimensions import change_line_classification, point_in_time, scd2_customer_dimension
 
 
@@ -42,3 +43,13 @@ def test_usual_and_other_forms_of_a_time_agree(spark):
     parsed = iso.with_iso_timestamp(spark.createDataFrame([(t,) for t in texts], "text string"), "text", "at", "zoned")
     ten = "2024-02-29 10:00:00"
     assert [tuple(r) for r in parsed.select(F.col("at").cast("string"), "zoned").collect()] == [(ten, False), (ten, False), (ten, True), *[(None, None)] * 3]
+
+
+def test_history_of_changed_customers_is_merged(spark):
+    day = dt.date
+    history = spark.createDataFrame([("a", "north", day(2024, 1, 1)), ("b", "west", day(2024, 1, 1))], "customer_id string, region string, valid_from date")
+    changes = spark.createDataFrame([(1, "a", "south", day(2024, 3, 5))], "delivery_id long, customer_id string, region string, valid_from date")
+    base = Base(staging=None, history=history, dim_customer=None, facts=None, dim_product=None, dim_store=None)
+    versions = candidate_versions(base, changes)
+    assert {(r.region, r.valid_to) for r in versions.collect()} == {("north", day(2024, 3, 5)), ("south", day(9999, 12, 31))}
+    assert "BroadcastHashJoin" not in versions._jdf.queryExecution().executedPlan().toString()
