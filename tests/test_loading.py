@@ -7,7 +7,7 @@ import shutil
 
 import pytest
 
-from ledgerstar.operators import dimensions, facts, quality, versions
+from ledgerstar.operators import dimensions, facts, merge, quality, versions
 from ledgerstar.plans import candidates, loading, streams
 from ledgerstar.session import scratch_path
 from ledgerstar.sources.warehouse import Warehouse
@@ -108,6 +108,15 @@ def test_only_changed_orders_are_written(loaded):
     assert len(wh.snapshots()) == 2 and sorted(wh.facts().collect()) == facts
 
 
+def test_only_orders_within_reach_are_read_and_merged(spark, loaded):
+    states = spark.createDataFrame([("A", "C1", "2024-01-31"), ("B", "C1", "2024-02-01"), ("C", "C2", "2024-03-01"), ("D", "C3", "2024-03-01")], "order_id string, customer_id string, order_date string")
+    lines, changes = spark.createDataFrame([("C",), ("new",)], "order_id string"), spark.createDataFrame([("C1", "2024-02-01")], "customer_id string, valid_from string")
+    assert sorted(r.order_id for r in merge.reached_orders(states, lines, changes).collect()) == ["B", "C", "new"]
+    wh, _ = loaded
+    some = spark.createDataFrame([("O1",), ("O3",)], "order_id string")
+    assert sorted(wh.carried_on(wh.orders(0), 0, only=some).collect()) == sorted(r for r in wh.orders().collect() if r.order_id in ("O1", "O3"))
+
+
 def test_stream_keeps_the_outcome_of_a_load_that_stopped_before_writing_it(spark, feed):
     root = scratch_path(spark, "test-warehouse")
     loading.load_deliveries(spark, feed, root, only=[0])
