@@ -6,8 +6,9 @@ import os
 
 from pyspark.sql import functions as F
 
+from ledgerstar.operators import candidates as operators
 from ledgerstar.operators import dimensions, facts, quality, versions
-from ledgerstar.plans import candidates
+from ledgerstar.plans import candidates, loading, reporting
 from ledgerstar.sources.tables import read_feeds, read_state
 
 
@@ -39,3 +40,9 @@ def test_quality_gate_names_failing_checks(spark, data_root):
         assert g.passed == (not failing)
         assert g.failing_checks == [n for n, _ in failing]
         assert g.failing_values == [v for _, v in failing]
+
+
+def test_committed_state_is_measured_from_stored_orders(spark, feed):
+    measures = operators.base_measures(candidates.base_of(read_state(spark, feed)))
+    plan = measures._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" not in plan and "LeftAnti" not in plan and "LeftOuter" not in plan
