@@ -46,3 +46,10 @@ def test_committed_state_is_measured_from_stored_orders(spark, feed):
     measures = operators.base_measures(candidates.base_of(read_state(spark, feed)))
     plan = measures._jdf.queryExecution().optimizedPlan().toString()
     assert "Window" not in plan and "LeftAnti" not in plan and "LeftOuter" not in plan
+
+
+def test_replaced_facts_are_merged_not_broadcast(spark, feed):
+    base = candidates.base_of(read_state(spark, feed))
+    new = base.facts.limit(2).withColumn("delivery_id", F.lit(1))
+    plan = operators.merged_facts(base, new, 1)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
