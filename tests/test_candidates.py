@@ -48,6 +48,11 @@ def test_committed_state_is_measured_from_stored_orders(spark, feed):
     assert "Window" not in plan and "LeftAnti" not in plan and "LeftOuter" not in plan
 
 
+def test_restated_revenue_does_not_read_raw_orders_again(spark, feed):
+    files = candidates.restatement_impact(spark, feed, delivery_id=1).inputFiles()
+    assert files and not any("order_history" in f for f in files)
+
+
 def test_replaced_facts_are_merged_not_broadcast(spark, feed):
     base = candidates.base_of(read_state(spark, feed))
     new = base.facts.limit(2).withColumn("delivery_id", F.lit(1))
