@@ -58,3 +58,11 @@ def test_replaced_facts_are_merged_not_broadcast(spark, feed):
     new = base.facts.limit(2).withColumn("delivery_id", F.lit(1))
     plan = operators.merged_facts(base, new, 1)._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
+def test_recording_a_delivery_validates_lines_once(spark, feed, monkeypatch):
+    calls = []
+    validate = candidates.validated_sales_lines
+    monkeypatch.setattr(candidates, "validated_sales_lines", lambda *a: calls.append(1) or validate(*a))
+    loading.batch_ledger_append(spark, feed)
+    assert len(calls) == 1
