@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerstar.functions.keys import as_bigint, exact_sum
-from ledgerstar.operators import dimensions, facts, growth, quality, reports, versions
+from ledgerstar.operators import dimensions, facts, growth, merge, quality, reports, versions
 from ledgerstar.plans.model import Model, build_model
 from ledgerstar.session import materialize
 from ledgerstar.sources.tables import read_feeds, read_state
@@ -507,16 +507,18 @@ def expectation_report(
     facts and revenue the distinct committed orders and their current revenue, customer
     versions the distinct history keys.
     """
-    m = model(spark, folder)
-    st = m.state
+    st = read_state(spark, folder)
+    # Stored once, as every figure below reads the orders or their facts.
+    orders = materialize(spark, merge.current_orders(st.raw_sales, st.customer_history, st.dim_product, st.dim_store), "resolved-orders")
+    fact_table = facts.fact_rows(orders.where(F.col("customer_key").isNotNull()))
     if expected is None:
-        expected_df = quality.ledger_expectations(m.staging, st.customer_history, st.batch_ledger)
+        expected_df = quality.ledger_expectations(orders, st.customer_history, st.batch_ledger)
     else:
         expected_df = spark.createDataFrame(
             [(k, int(v)) for k, v in expected.items()], "check_name string, expected_value bigint"
         )
-    checks = quality.state_checks(m.staging, m.facts, m.dim_customer, st.dim_product, st.dim_store)
-    return quality.expectation_report(m.facts, st.customer_history, st.raw_sales, st.batch_ledger, checks, expected_df)
+    checks = quality.resolved_checks(orders, fact_table)
+    return quality.expectation_report(fact_table, st.customer_history, st.raw_sales, st.batch_ledger, checks, expected_df)
 
 
 EXPECTATION_REPORT_SQL = MODEL_SQL + """

@@ -66,3 +66,8 @@ def test_recording_a_delivery_validates_lines_once(spark, feed, monkeypatch):
     monkeypatch.setattr(candidates, "validated_sales_lines", lambda *a: calls.append(1) or validate(*a))
     loading.batch_ledger_append(spark, feed)
     assert len(calls) == 1
+
+
+def test_expectations_are_checked_on_stored_orders(spark, feed):
+    plan = reporting.expectation_report(spark, feed)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" not in plan
