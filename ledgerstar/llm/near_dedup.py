@@ -284,20 +284,38 @@ def mixed(members: DataFrame) -> DataFrame:
     return members.join(value.where("_low < _high").drop("_low", "_high"), ["which", "value"])
 
 
+def other_side() -> list[Column]:
+    """The columns of a member as those of the other text of a pair."""
+    names = {"first": "end", "n": "n_end", "parities": "parities_end", "component": "other"}
+    return [F.col(c).alias(to) for c, to in names.items()]
+
+
+def pairs_with_ends(members: DataFrame, threshold: float) -> DataFrame:
+    """Pairs ``first``, ``end`` of each ``longer`` member with two of the ``shorter`` ones that share its value.
+
+    These are the ones of the smallest and the largest id, so there are at most two pairs for each member."""
+    member = F.struct("first", "n", "parities", "component")
+    ends = members.where("shorter").groupBy("which", "value").agg(F.min(member).alias("low"), F.max(member).alias("high"))
+    ends = ends.select("which", "value", F.explode(F.array_distinct(F.array("low", "high"))).alias("e")).select("which", "value", "e.*")
+    right = ends.select("which", "value", *other_side())
+    near = members.where("longer").join(right, ["which", "value"]).where("component != other").where(may_be_near(threshold))
+    return near.select("first", "n", "end", "n_end")
+
+
 def pairs_between_components(members: DataFrame, threshold: float) -> DataFrame:
     """Pairs ``first``, ``end`` that share a value but no component, and may reach the threshold.
 
     Members marked ``longer`` meet those marked ``shorter`` that have no more k-mers.  Each
-    value's texts are split into blocks, so that one task compares a block with the rest.
+    value's texts are split into blocks, so that one task compares a block with the rest.  Texts
+    that share several sketches are a pair only at the first of them: ``earlier`` holds a text's
+    sketches before that value.
     """
     blocks = F.ceil(F.col("size") / BLOCK_TEXTS).cast("int")
     left = members.where("longer").withColumn("block", F.pmod(F.xxhash64("first"), blocks).cast("int"))
-    right = members.where("shorter").select(
-        "which", "value", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"),
-        F.col("first").alias("end"), F.col("n").alias("n_end"), F.col("parities").alias("parities_end"), F.col("component").alias("other"),
-    )
+    right = members.where("shorter").select("which", "value", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"), F.col("earlier").alias("earlier_end"), *other_side())
     once = "component != other and (n > n_end or n = n_end and component < other)"
-    near = left.join(right, ["which", "value", "block"]).where(once).where(may_be_near(threshold))
+    first_shared = ~F.arrays_overlap("earlier", "earlier_end")
+    near = left.join(right, ["which", "value", "block"]).where(once).where(may_be_near(threshold)).where(first_shared)
     return near.select("first", "n", "end", "n_end")
 
 
@@ -321,8 +339,8 @@ def near_duplicate_groups(
     Up to ``SMALL`` texts that share a sketch are all compared; of more, each is first compared
     with the one of the smallest id and the one of the largest, which joins thousands of copies
     with little work.  Texts that share such a sketch and are still in different groups, and whose
-    runs mostly occur in other groups too, get finer sketches, and all that share one of those are compared across groups, but for pairs
-    that a bound on their differing runs rules out.  Where the shorter text has fewer than
+    runs mostly occur in other groups too, get finer sketches.  Those that share one are again compared with two of them first,
+    and then all across the groups that are left, but for pairs that a bound on their differing runs rules out.  Where the shorter text has fewer than
     ``SHORT`` runs, shared rare runs take the place of the finer sketches and miss no pair.
     Two texts at exactly the threshold share one of 16 sketches with a probability of 0.9999,
     and one of the finer ones with 0.999.  A text of fewer than ``k`` words is a single run.
@@ -372,14 +390,22 @@ def near_duplicate_groups(
     short = materialize(spark, rarest_kmers(spark, short, k, threshold).join(components, "id"), "rarest-kmers")
 
     def spread(some: DataFrame, values: Column, shorter: bool, longer: bool) -> DataFrame:
-        own = some.select(F.col("id").alias("first"), "n", "parities", "component", values)
+        own = some.select("*", values).withColumnRenamed("id", "first")
         return own.withColumns({"shorter": F.lit(shorter), "longer": F.lit(longer)})
 
     by_kmers = spread(short, F.explode("as_shorter").alias("value"), True, False).unionByName(spread(short, F.explode("as_longer").alias("value"), False, True))
-    by_sketch = spread(long, F.posexplode("sketches").alias("which", "value"), True, True)
-    finer = materialize(spark, mixed(by_sketch.unionByName(by_kmers.withColumn("which", F.lit(-1)))), "shared-finer-values")
-    joined = groups.select(F.col("id").alias("a"), F.col("component").alias("b"))
-    groups = connected_components(spark, joined.unionByName(links(pairs_between_components(finer, threshold))))
+    by_kmers = by_kmers.withColumns({"which": F.lit(-1), "earlier": F.array().cast("array<long>")})
+    by_sketch = spread(long, F.posexplode("sketches").alias("which", "value"), True, True).withColumn("earlier", F.slice("sketches", F.lit(1), F.col("which")))
+    member = ["which", "value", "first", "n", "parities", "component", "shorter", "longer", "earlier"]
+    finer = materialize(spark, mixed(by_sketch.select(member).unionByName(by_kmers.select(member))), "shared-finer-values")
+
+    def joined_by(pairs: DataFrame) -> DataFrame:
+        return connected_components(spark, groups.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(links(pairs)))
+
+    # Near copies join through two texts of each value first, so that few pairs are left to compare.
+    groups = joined_by(pairs_with_ends(finer, threshold))
+    finer = mixed(groups_so_far(finer.drop("component", "size"), groups))
+    groups = joined_by(pairs_between_components(finer, threshold))
 
     groups = groups.select(F.col("id").alias("first"), "component")
     member = known.join(copies.select("w1", "w2", "n", "first"), ["w1", "w2", "n"], "left").join(groups, "first", "left")

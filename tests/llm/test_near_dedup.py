@@ -5,7 +5,7 @@ from collections import Counter
 from itertools import combinations
 
 from ledgerstar.llm.components import connected_components
-from ledgerstar.llm.near_dedup import near_duplicate_groups
+from ledgerstar.llm.near_dedup import PARITY_WORDS, near_duplicate_groups, pairs_between_components
 
 
 def runs(words, k=5):
@@ -89,6 +89,14 @@ def test_same_runs_in_another_order_are_no_copy(spark, rows):
     assert {r.doc_id: r.group_id for r in near_duplicate_groups(spark, docs).collect()} == {1: 1, 2: 2, 3: 1}
 
 
+def test_texts_that_share_several_sketches_are_compared_once(spark, rows):
+    schema = "which int, value long, first long, n long, parities array<long>, component long, shorter boolean, longer boolean, size long, earlier array<long>"
+    sketches = {1: [10, 11, 12, 13], 2: [20, 11, 12, 13], 3: [30, 31, 32, 13]}
+    members = [(i, v, text, 50, [0] * PARITY_WORDS, text, True, True, 3, own[:i]) for text, own in sketches.items() for i, v in enumerate(own)]
+    pairs = pairs_between_components(rows(schema, *members), 0.8).collect()
+    assert sorted(sorted((p.first, p.end)) for p in pairs) == [[1, 2], [1, 3], [2, 3]]
+
+
 def test_empty_table(spark, rows):
     assert near_duplicate_groups(spark, rows("doc_id long, text string")).count() == 0
 
